@@ -26,6 +26,9 @@ from ledgerline.warehouse import (
     BLACKLIST_SCHEMA, INITIAL, REPORT_SCHEMA, TRANSACTIONS_SCHEMA, Warehouse, run_id,
 )
 
+__all__ = ["Warehouse", "DailyRun", "Feeds", "BankSources", "InitialState", "RunStopped", "run_daily",
+           "append_new_transactions", "read_transactions", "land_snapshot", "write_report"]
+
 STEPS = ("transactions", "blacklist", "terminals", "clients", "accounts", "cards", "report", "marks")
 
 MARKS_SCHEMA = "schema_name string, table_name string, max_update_dt timestamp_ntz"

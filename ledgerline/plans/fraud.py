@@ -112,12 +112,17 @@ def fraud_report_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----- DuckDB reference queries ---------------------------------------------
 
-_BASE_SQL = "WITH " + TRANSACTION_FACT_SQL + "," + PASSPORT_CHECKS_SQL + "," + PROFILE_AT_RUN_SQL + r""",
+def _base_sql(profile: str = PROFILE_AT_RUN_SQL, prefix: str = "") -> str:
+    return "WITH " + prefix + TRANSACTION_FACT_SQL + "," + PASSPORT_CHECKS_SQL + "," + profile + _ENRICHED_SQL
+
+
+_ENRICHED_SQL = r""",
 enriched AS (
   SELECT t.trans_id, t.trans_date, t.card_num, p.account_num, p.account_valid_to, p.client_id,
          p.passport_num, p.passport_valid_to, p.fio, p.phone
   FROM tx_fact t LEFT JOIN profile p ON t.card_num = p.card_num)
 """
+_BASE_SQL = _base_sql()
 
 PROFILES_AT_RUN_SQL = "WITH " + PROFILE_AT_RUN_SQL + " SELECT * FROM profile"
 
@@ -142,8 +147,10 @@ WHERE account_valid_to < TIMESTAMP '2024-03-04 15:33:00'
   AND NOT EXISTS (SELECT 1 FROM blacklist b WHERE b.passport_num = e.passport_num)"""
 
 
-def _report_sql(expired_passport: str, expired_account: str, where: str = "true") -> str:
-    return _BASE_SQL + f"""
+def report_sql(expired_passport: str, expired_account: str, where: str = "true",
+               base: str | None = None) -> str:
+    """Reference SQL of the report at 2024-03-04 15:33:00 with the given rule tests."""
+    return (base or _BASE_SQL) + f"""
 SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '2024-03-04 15:33:00' AS report_dt FROM (
   SELECT e.trans_date AS event_dt, e.passport_num AS passport, e.fio, e.phone,
     CAST(CASE WHEN {expired_passport} OR b.passport_num IS NOT NULL THEN 1
@@ -153,14 +160,14 @@ SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '2024-03-04 15:33:0
 ) WHERE event_type IS NOT NULL"""
 
 
-FRAUD_REPORT_SQL = _report_sql("e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00'",
+FRAUD_REPORT_SQL = report_sql("e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00'",
                                "e.account_valid_to < TIMESTAMP '2024-03-04 15:33:00'")
 
-FRAUD_REPORT_NULL_NEVER_SQL = _report_sql(
+FRAUD_REPORT_NULL_NEVER_SQL = report_sql(
     "(e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00' AND e.passport_valid_to <> TIMESTAMP '1900-01-01')",
     "(e.account_valid_to < TIMESTAMP '2024-03-04 15:33:00' AND e.account_valid_to <> TIMESTAMP '1900-01-01')")
 
-FRAUD_REPORT_AFTER_MARK_SQL = _report_sql(
+FRAUD_REPORT_AFTER_MARK_SQL = report_sql(
     "e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00'",
     "e.account_valid_to < TIMESTAMP '2024-03-04 15:33:00'",
     "e.trans_date > coalesce((SELECT max(max_update_dt) FROM load_marks WHERE schema_name = 'DWH' "

@@ -67,20 +67,26 @@ blacklist AS (
   SELECT passport AS passport_num, min(p_entry) AS entry_dt FROM pp_checked WHERE reason IS NULL GROUP BY passport
 )"""
 
-# Versions live at the run time 2024-03-04 15:33:00 and the card-holder profile built from them.
-PROFILE_AT_RUN_SQL = r"""
-live_cards AS (SELECT card_num, account_num FROM card_history WHERE deleted_flg = 'N'
-  AND effective_from <= TIMESTAMP '2024-03-04 15:33:00' AND TIMESTAMP '2024-03-04 15:33:00' <= effective_to),
-live_accounts AS (SELECT account_num, valid_to AS account_valid_to, client AS client_id FROM account_history
-  WHERE deleted_flg = 'N' AND effective_from <= TIMESTAMP '2024-03-04 15:33:00'
-  AND TIMESTAMP '2024-03-04 15:33:00' <= effective_to),
+
+def profile_sql(cards: str = "card_history", accounts: str = "account_history",
+                clients: str = "client_history", at: str = "2024-03-04 15:33:00") -> str:
+    """Versions live at ``at`` in the three histories and the card-holder profile built from them."""
+    t = f"TIMESTAMP '{at}'"
+    return f"""
+live_cards AS (SELECT card_num, account_num FROM {cards} WHERE deleted_flg = 'N'
+  AND effective_from <= {t} AND {t} <= effective_to),
+live_accounts AS (SELECT account_num, valid_to AS account_valid_to, client AS client_id FROM {accounts}
+  WHERE deleted_flg = 'N' AND effective_from <= {t} AND {t} <= effective_to),
 live_clients AS (SELECT client_id, passport_num, passport_valid_to, phone,
   coalesce(first_name, '') || ' ' || coalesce(last_name, '') || ' ' || coalesce(patronymic, '') AS fio
-  FROM client_history WHERE deleted_flg = 'N' AND effective_from <= TIMESTAMP '2024-03-04 15:33:00'
-  AND TIMESTAMP '2024-03-04 15:33:00' <= effective_to),
+  FROM {clients} WHERE deleted_flg = 'N' AND effective_from <= {t} AND {t} <= effective_to),
 profile AS (
   SELECT c.card_num, c.account_num, a.account_valid_to, a.client_id, k.passport_num, k.passport_valid_to,
          k.phone, k.fio
   FROM live_cards c JOIN live_accounts a ON c.account_num = a.account_num
   JOIN live_clients k ON a.client_id = k.client_id
 )"""
+
+
+# The profile at the run time 2024-03-04 15:33:00 over the stored histories.
+PROFILE_AT_RUN_SQL = profile_sql()
