@@ -126,7 +126,7 @@ def fraud_report(transactions: DataFrame, cards: DataFrame, accounts: DataFrame,
     if evaluate_at == "run":
         flagged = flagged_cards(card_profile(cards, accounts, clients, run_ts), blacklist,
                                 run_ts, null_expiry)
-        judged = tx.select("trans_id", "trans_date", "card_num").join(flagged, "card_num")
+        judged = judge_with_flagged(tx, flagged)
     elif evaluate_at == "event":
         judged = _judge_at_event(tx, cards, accounts, clients, blacklist, null_expiry)
     else:
@@ -137,6 +137,16 @@ def fraud_report(transactions: DataFrame, cards: DataFrame, accounts: DataFrame,
     return out
 
 
+def judge_with_flagged(transactions: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Transactions on flagged cards, with the card's event type and holder fields."""
+    return transactions.select("trans_id", "trans_date", "card_num").join(flagged, "card_num")
+
+
+def report_rows(judged: DataFrame, run_ts: datetime) -> DataFrame:
+    """Report columns of judged transactions, stamped with ``run_ts``."""
+    return _report_rows(judged, run_ts)
+
+
 def _judge_at_event(tx: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
                     blacklist: DataFrame, null_expiry: str) -> DataFrame:
     """Transactions judged against the versions and the blacklist at their own time.
