@@ -135,7 +135,7 @@ class DailyRun:
             rejects = (checked.where(F.col("reason").isNotNull())
                        .select(*feed_ops.TRANSACTION_REJECT_COLUMNS, F.lit(self.rid).alias("run_id")))
             rejects.write.mode("overwrite").partitionBy("run_id").parquet(self.wh.path("transaction_rejects"))
-            fact = feed_ops.one_row_per_transaction(feed_ops.clean_transactions(feed))
+            fact = feed_ops.one_row_per_transaction(feed_ops.clean_transactions(feed, checked))
             append_new_transactions(self.wh, fact)
             checked.unpersist()
         self._done("transactions")

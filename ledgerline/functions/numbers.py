@@ -9,10 +9,6 @@ from ledgerline.functions._col import as_col
 
 # A readable amount once commas are points: optional minus, digits, optional fraction.
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-# The integer part and at most three fraction digits. Rounding half up to two
-# places depends on the third fraction digit only, so cutting the rest first
-# gives the exact result without a second rounding.
-_ROUNDING_PREFIX = r"^(-?[0-9]+(\.[0-9]{1,3})?)"
 
 
 def _as_point(c: Column | str) -> Column:
@@ -30,6 +26,10 @@ def parse_amount(c: Column | str) -> Column:
     Amounts too large for decimal(18,2) are NULL as well.
     """
     text = _as_point(c)
-    prefix = F.regexp_extract(text, _ROUNDING_PREFIX, 1)
+    # Keep the integer part and at most three fraction digits. Rounding half up
+    # to two places depends on the third fraction digit only, so cutting the
+    # rest first gives the exact result without a second rounding.
+    point = F.instr(text, ".")
+    prefix = F.when(point > 0, F.substring(text, F.lit(1), point + 3)).otherwise(text)
     rounded = F.round(prefix.try_cast("decimal(38,3)"), 2)
     return F.when(text.rlike(AMOUNT_PATTERN), rounded.try_cast("decimal(18,2)"))

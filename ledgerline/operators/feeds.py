@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
-    blank_to_null, is_amount, is_blank, normalize_card, parse_amount,
-    parse_feed_timestamp, parse_passport_date,
+    blank_to_null, is_blank, normalize_card, parse_amount, parse_feed_timestamp, parse_passport_date,
 )
 from ledgerline.schemas import TRANSACTION_FACT_COLUMNS
 
@@ -25,13 +24,17 @@ PASSPORT_CHECKS = ("bad_date", "missing_passport")
 
 
 def check_transactions(feed: DataFrame) -> DataFrame:
-    """Feed rows with typed columns and ``reason`` (NULL for a valid row)."""
+    """Feed rows with typed columns and ``reason`` (NULL for a valid row).
+
+    An amount is unreadable exactly when parse_amount gives NULL, so one
+    expression both types and validates it.
+    """
     trans_date = parse_feed_timestamp("transaction_date")
     amt = parse_amount("amount")
     reason = (
         F.when(is_blank("transaction_id"), "missing_id")
         .when(trans_date.isNull(), "bad_date")
-        .when(~F.coalesce(is_amount("amount"), F.lit(False)) | amt.isNull(), "bad_amount")
+        .when(amt.isNull(), "bad_amount")
         .when(is_blank("card_num"), "missing_card")
     )
     return feed.select(
@@ -49,20 +52,27 @@ def transaction_rejects(feed: DataFrame) -> DataFrame:
             .select(*TRANSACTION_REJECT_COLUMNS))
 
 
-def clean_transactions(feed: DataFrame) -> DataFrame:
-    """Valid feed rows in fact shape, plus ``file_name``; repeats still present."""
-    return (check_transactions(feed)
-            .where(F.col("reason").isNull())
-            .select(
-                F.col("transaction_id").alias("trans_id"),
-                F.col("_trans_date").alias("trans_date"),
-                F.col("_amt").alias("amt"),
-                normalize_card("card_num").alias("card_num"),
-                blank_to_null("oper_type").alias("oper_type"),
-                blank_to_null("oper_result").alias("oper_result"),
-                blank_to_null("terminal").alias("terminal"),
-                "file_name",
-            ))
+def _fact_shape(checked: DataFrame) -> DataFrame:
+    return checked.select(
+        F.col("transaction_id").alias("trans_id"),
+        F.col("_trans_date").alias("trans_date"),
+        F.col("_amt").alias("amt"),
+        normalize_card("card_num").alias("card_num"),
+        blank_to_null("oper_type").alias("oper_type"),
+        blank_to_null("oper_result").alias("oper_result"),
+        blank_to_null("terminal").alias("terminal"),
+        "file_name",
+        "reason",
+    )
+
+
+def clean_transactions(feed: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Valid feed rows in fact shape, plus ``file_name``; repeats still present.
+
+    ``checked`` is the output of check_transactions(feed) when the caller has it.
+    """
+    rows = _fact_shape(check_transactions(feed) if checked is None else checked)
+    return rows.where(F.col("reason").isNull()).drop("reason")
 
 
 def one_row_per_transaction(clean: DataFrame) -> DataFrame:
@@ -79,8 +89,19 @@ def one_row_per_transaction(clean: DataFrame) -> DataFrame:
 
 
 def transactions_fact(feed: DataFrame) -> DataFrame:
-    """All feed rows to the transaction fact: valid, typed, one row per trans_id."""
-    return one_row_per_transaction(clean_transactions(feed))
+    """All feed rows to the transaction fact: valid, typed, one row per trans_id.
+
+    Validity is folded into the aggregate (``min`` skips the NULL of an
+    invalid row) rather than filtered first: a filter would be pushed below
+    the typing projection and parse every date and amount a second time.
+    Invalid rows of one id, even a hot one, collapse map-side like any other.
+    """
+    order = F.struct("file_name", *TRANSACTION_FACT_COLUMNS[1:])
+    return (_fact_shape(check_transactions(feed))
+            .groupBy("trans_id")
+            .agg(F.min(F.when(F.col("reason").isNull(), order)).alias("w"))
+            .where(F.col("w").isNotNull())
+            .select("trans_id", *[F.col(f"w.{c}").alias(c) for c in TRANSACTION_FACT_COLUMNS[1:]]))
 
 
 def check_passports(feed: DataFrame) -> DataFrame:
