@@ -89,3 +89,40 @@ DAILY_RUN_REPORT_SQL = report_sql(
     "AND table_name = 'REPORT'), TIMESTAMP '1800-01-01')",
     base=_base_sql(profile_sql("new_card_history", "new_account_history", "new_client_history"),
                    prefix=_NEW_HISTORIES_SQL))
+
+# File day of a feed row, as the feed's file name carries it.
+_FILE_DAY_SQL = r"try_strptime(regexp_extract(file_name, '_([0-9]{8})(_|\.|$)', 1), '%d%m%Y')::DATE"
+
+
+def _run_report_sql(last_day: date, run_ts: datetime, mark: str, histories: tuple[str, str, str]) -> str:
+    """Report rows of one run that reads the files up to ``last_day``."""
+    at = run_ts.strftime("%Y-%m-%d %H:%M:%S")
+    tx = f"(SELECT * FROM transaction_feed WHERE {_FILE_DAY_SQL} <= DATE '{last_day}')"
+    pp = f"(SELECT * FROM passport_feed WHERE {_FILE_DAY_SQL} <= DATE '{last_day}')"
+    cards, accounts, clients = histories
+    base = _base_sql(profile_sql(cards, accounts, clients, at)).replace(
+        "FROM transaction_feed f", f"FROM {tx} f").replace("FROM passport_feed f", f"FROM {pp} f")
+    return report_sql(f"e.passport_valid_to < TIMESTAMP '{at}'", f"e.account_valid_to < TIMESTAMP '{at}'",
+                      f"e.trans_date > {mark}", base=base, at=at)
+
+
+def _multi_day_sql() -> str:
+    given = ("card_history", "account_history", "client_history")
+    updated = ("new_card_history", "new_account_history", "new_client_history")
+    parts = [_NEW_HISTORIES_SQL.rstrip().rstrip(","),
+             "mark0 AS (SELECT coalesce(max(max_update_dt), TIMESTAMP '1800-01-01') AS m FROM load_marks "
+             "WHERE schema_name = 'DWH' AND table_name = 'REPORT')"]
+    for k in range(1, MULTI_DAY_RUNS + 1):
+        last_day = FIRST_FILE_DAY + timedelta(days=k - 1)
+        run_ts = datetime.combine(last_day + timedelta(days=1), DAILY_RUN_TIME)
+        histories = updated if k == MULTI_DAY_RUNS else given
+        body = _run_report_sql(last_day, run_ts, f"(SELECT m FROM mark{k - 1})", histories)
+        parts.append(f"run{k} AS ({body})")
+        parts.append(f"mark{k} AS (SELECT greatest((SELECT m FROM mark{k - 1}), "
+                     f"coalesce((SELECT max(event_dt) FROM run{k}), TIMESTAMP '1800-01-01')) AS m)")
+    union = " UNION ALL ".join(f"SELECT * FROM run{k}" for k in range(1, MULTI_DAY_RUNS + 1))
+    return "WITH " + ",\n".join(parts) + "\n" + union
+
+
+# All report rows of three daily runs on consecutive days.
+MULTI_DAY_REPORT_SQL = _multi_day_sql()

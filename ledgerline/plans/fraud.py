@@ -148,10 +148,10 @@ WHERE account_valid_to < TIMESTAMP '2024-03-04 15:33:00'
 
 
 def report_sql(expired_passport: str, expired_account: str, where: str = "true",
-               base: str | None = None) -> str:
-    """Reference SQL of the report at 2024-03-04 15:33:00 with the given rule tests."""
+               base: str | None = None, at: str = "2024-03-04 15:33:00") -> str:
+    """Reference SQL of the report at ``at`` with the given rule tests."""
     return (base or _BASE_SQL) + f"""
-SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '2024-03-04 15:33:00' AS report_dt FROM (
+SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '{at}' AS report_dt FROM (
   SELECT e.trans_date AS event_dt, e.passport_num AS passport, e.fio, e.phone,
     CAST(CASE WHEN {expired_passport} OR b.passport_num IS NOT NULL THEN 1
               WHEN {expired_account} THEN 2 END AS INTEGER) AS event_type

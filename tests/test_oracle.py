@@ -48,6 +48,7 @@ JOBS = [
     (loads.landing_overwrite, loads.LAST_TERMINAL_LANDING_SQL),
     (loads.feed_routing, loads.ROUTED_FILES_SQL),
     (daily_runs.daily_run, daily_runs.DAILY_RUN_REPORT_SQL),
+    (daily_runs.daily_run_multi_day, daily_runs.MULTI_DAY_REPORT_SQL),
 ]
 
 _DUCK = {}
