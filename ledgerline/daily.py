@@ -241,19 +241,21 @@ class DailyRun:
                 .where(F.col("report_dt") == F.lit(self.run_ts).cast("timestamp_ntz")))
 
 
-def append_new_transactions(wh: Warehouse, fact_rows: DataFrame) -> None:
-    """Append fact rows whose trans_id the fact does not hold yet.
+def append_new_transactions(wh: Warehouse, fact_rows: DataFrame) -> DataFrame:
+    """Append fact rows whose trans_id the fact does not hold yet; return what was appended.
 
-    The anti join reads only the fact's trans_id column. Rows are written
-    under their trans_date day and sorted by it within each task, so a task
-    keeps one file open at a time.
+    The anti join reads the bucketed trans_id index, so only the day's rows
+    are shuffled, never the fact. Rows are written under their trans_date day,
+    sorted by it within each task so a task keeps one file open at a time; the
+    index follows the fact.
     """
-    existing = wh.read_append_only("transactions", TRANSACTIONS_SCHEMA)
-    new = fact_rows if existing is None else fact_rows.join(
-        existing.select("trans_id"), "trans_id", "left_anti")
+    new = fact_rows.join(wh.transaction_ids(), "trans_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     (new.select(*TRANSACTION_FACT_COLUMNS, F.to_date("trans_date").alias("trans_day"))
      .sortWithinPartitions("trans_day")
      .write.mode("append").partitionBy("trans_day").parquet(wh.path("transactions")))
+    wh.add_transaction_ids(new)
+    new.unpersist()
+    return new
 
 
 def read_transactions(wh: Warehouse) -> DataFrame:

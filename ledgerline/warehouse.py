@@ -4,6 +4,7 @@ Plain Parquet has no row-level MERGE and a folder cannot be overwritten while
 it is read, so each run writes new table versions into folders of its own:
 
   transactions/trans_day=D/       transaction fact, append-only, one row per trans_id
+  transaction_ids_bN/             the fact's trans_ids, bucketed by trans_id into N buckets
   transaction_rejects/run_id=R/   invalid feed rows of run R
   blacklist/                      passport blacklist, append-only, one row per passport
   passport_rejects/run_id=R/
@@ -22,6 +23,7 @@ the end state equals one uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +52,18 @@ def run_id(run_ts: datetime) -> str:
     return run_ts.strftime("%Y%m%d%H%M%S")
 
 
+# Buckets of the trans_id index. Set it at or above the shuffle partitions a
+# day's load uses, so the daily anti join reads the index without a shuffle.
+DEFAULT_ID_BUCKETS = 64
+
+
 class Warehouse:
     """Paths and commit records of a warehouse rooted at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, id_buckets: int = DEFAULT_ID_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.id_buckets = id_buckets
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -112,3 +120,37 @@ class Warehouse:
 
     def read_append_only(self, table: str, schema: str | None = None) -> DataFrame | None:
         return self._read(self.path(table), schema)
+
+    # ----- trans_id index -------------------------------------------------
+    def id_index_table(self) -> str:
+        """Name of the session table over the bucketed trans_id index.
+
+        The bucket layout lives in the files; declaring the table again in a
+        new session (``IF NOT EXISTS``) reads the same buckets.
+        """
+        name = "ledgerline_ids_" + hashlib.sha1(self.root.encode()).hexdigest()[:16]
+        location = f"{self.root}/transaction_ids_b{self.id_buckets}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (trans_id STRING) USING parquet "
+                       f"CLUSTERED BY (trans_id) INTO {self.id_buckets} BUCKETS LOCATION '{location}'")
+        return name
+
+    def transaction_ids(self) -> DataFrame:
+        """Every trans_id the fact holds, bucketed by trans_id.
+
+        The index is written after the fact, so it never holds an id the fact
+        lacks; when a run stopped between the two writes, the missing ids are
+        added back from the fact here. Counts come from file footers.
+        """
+        name = self.id_index_table()
+        index = self.spark.table(name)
+        fact = self.read_append_only("transactions", TRANSACTIONS_SCHEMA)
+        if fact is not None and fact.count() != index.count():
+            missing = fact.select("trans_id").join(index, "trans_id", "left_anti")
+            self.add_transaction_ids(missing)
+            index = self.spark.table(name)
+        return index
+
+    def add_transaction_ids(self, ids: DataFrame) -> None:
+        """Append ids to the index, one bucket file per task."""
+        (ids.select("trans_id").repartition(self.id_buckets, "trans_id")
+         .write.insertInto(self.id_index_table()))

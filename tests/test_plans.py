@@ -9,9 +9,12 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from ledgerline.daily import append_new_transactions
+from ledgerline.operators import feeds
 from ledgerline.operators import fraud as ops
 from ledgerline.plans import fraud, history, loads
-from ledgerline.warehouse import TRANSACTIONS_SCHEMA
+from ledgerline.sources.tables import Tables
+from ledgerline.warehouse import TRANSACTIONS_SCHEMA, Warehouse
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -63,3 +66,19 @@ def test_stored_report_prunes_fact_partitions(spark, tmp_path):
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(trans_day" in plan and ">= 2024-03-01" in plan
     assert "ReadSchema: struct<trans_date:timestamp_ntz,card_num:string>" in plan
+
+
+def test_fact_append_does_not_shuffle_the_fact(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "wh"), id_buckets=8)
+    append_new_transactions(wh, feeds.transactions_fact(t.transaction_feed.where("file_name LIKE '%0103%'")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(feeds.transactions_fact(t.transaction_feed).join(wh.transaction_ids(), "trans_id", "left_anti"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tree = plan.split("\n\n")[0]
+    # The only exchange is the dedup's own shuffle on trans_id; the index is read bucketed.
+    assert "SortMergeJoin LeftAnti" in tree and "Scan parquet spark_catalog" in tree
+    assert tree.count("Exchange") == 1
+    assert "Bucketed: true" in plan
