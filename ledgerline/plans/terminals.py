@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.daily import DailyRun
+from ledgerline.functions import file_day
 from ledgerline.operators import snapshots
 from ledgerline.operators.scd2 import TERMINAL_SPEC
 from ledgerline.plans.history import RUN_TS
@@ -35,6 +39,26 @@ def dim_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.table("terminal_history")
 
 
+def dim_terminals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminal history built one snapshot per daily run, as a running warehouse does.
+
+    Each run merges only its own day's snapshot into the stored history; the
+    result equals dim_terminals, which replays all snapshots in one pass.
+    """
+    t = Tables(spark, tables_dir)
+    feed = t.terminal_feed
+    root = new_work_dir(spark, "warehouse")
+    days = [r["d"] for r in feed.select(file_day("file_name").alias("d")).distinct()
+            .where(F.col("d").isNotNull()).orderBy("d").collect()]
+    run = None
+    for day in days:
+        run_ts = datetime.combine(day, snapshots.DEFAULT_BATCH_TIME)
+        run = DailyRun(spark, root, run_ts, t.initial_state())
+        run.load_terminals(feed.where(file_day("file_name") <= F.lit(day)))
+        run.finish()
+    return run.table("terminal_history")
+
+
 # ----- DuckDB reference queries ---------------------------------------------
 
 # Terminal feed rows by file day, blanks NULL, one row per (day, terminal): the greatest values.

@@ -32,6 +32,7 @@ JOBS = [
     (terminals.latest_change_per_key, terminals.LATEST_TERMINAL_ROWS_SQL),
     (terminals.terminal_snapshot_diff, terminals.TERMINAL_SNAPSHOT_CHANGES_SQL),
     (terminals.dim_terminals, terminals.TERMINAL_HISTORY_SQL),
+    (terminals.dim_terminals_daily, terminals.TERMINAL_HISTORY_SQL),
     (fraud.card_profile, fraud.PROFILES_AT_RUN_SQL),
     (fraud.enrich_transactions, fraud.ENRICHED_TRANSACTIONS_SQL),
     (fraud.unknown_card_transactions, fraud.UNKNOWN_CARD_TRANSACTIONS_SQL),
