@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ MAX_SERIAL = 2958465
 FILE_DAY_PATTERN = r"_([0-9]{2})([0-9]{2})([0-9]{4})(_|\.|$)"
 
 
+def ts_literal(value: datetime | Column) -> Column:
+    """A TIMESTAMP_NTZ literal for a Python datetime; a Column passes through."""
+    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+
+
 def second_grain(c: Column | str) -> Column:
     """Cut a TIMESTAMP_NTZ down to the whole second (never rounded up)."""
     c = as_col(c)

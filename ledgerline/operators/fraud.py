@@ -22,8 +22,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import full_name
-from ledgerline.operators.scd2 import _ts, as_of
+from ledgerline.functions import full_name, ts_literal
+from ledgerline.operators.scd2 import as_of
 from ledgerline.schemas import NO_DATE, REPORT_COLUMNS
 
 PROFILE_COLUMNS = ("card_num", "account_num", "account_valid_to", "client_id", "passport_num",
@@ -92,7 +92,7 @@ def event_type(passport_valid_to: Column, listed: Column, account_valid_to: Colu
 def flagged_cards(profile: DataFrame, blacklist: DataFrame, run_ts: datetime,
                   null_expiry: str = "expired") -> DataFrame:
     """Profiles whose card breaks a rule at ``run_ts``, with the event type."""
-    at = _ts(run_ts)
+    at = ts_literal(run_ts)
     judged = profile.join(_listed(blacklist), "passport_num", "left").select(
         *PROFILE_COLUMNS,
         event_type(F.col("passport_valid_to"), F.col("listed_since").isNotNull(),
@@ -105,7 +105,7 @@ def _report_rows(df: DataFrame, run_ts: datetime) -> DataFrame:
         F.col("trans_date").alias("event_dt"),
         F.col("passport_num").alias("passport"),
         "fio", "phone", "event_type",
-        _ts(run_ts).alias("report_dt"),
+        ts_literal(run_ts).alias("report_dt"),
     )
 
 
@@ -122,7 +122,7 @@ def fraud_report(transactions: DataFrame, cards: DataFrame, accounts: DataFrame,
     """
     tx = transactions
     if since is not None:
-        tx = tx.where(F.col("trans_date") > _ts(since))
+        tx = tx.where(F.col("trans_date") > ts_literal(since))
     if evaluate_at == "run":
         flagged = flagged_cards(card_profile(cards, accounts, clients, run_ts), blacklist,
                                 run_ts, null_expiry)
@@ -184,4 +184,4 @@ def _judge_at_event(tx: DataFrame, cards: DataFrame, accounts: DataFrame, client
 
 
 __all__ = ["PROFILE_COLUMNS", "ENRICHED_COLUMNS", "REPORT_COLUMNS", "card_profile", "enrich",
-           "unprofiled", "flagged_cards", "event_type", "fraud_report"]
+           "unprofiled", "flagged_cards", "event_type", "fraud_report", "judge_with_flagged", "report_rows"]

@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import ts_literal
 from ledgerline.schemas import OPEN
 
 def one_second() -> Column:
@@ -61,12 +62,8 @@ TERMINAL_SPEC = Scd2Spec(
 )
 
 
-def _ts(value: datetime | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
-
-
 def _is_open(c: str = "effective_to") -> Column:
-    return F.col(c).eqNullSafe(_ts(OPEN))
+    return F.col(c).eqNullSafe(ts_literal(OPEN))
 
 
 def current(history: DataFrame) -> DataFrame:
@@ -76,7 +73,7 @@ def current(history: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, at: datetime | Column) -> DataFrame:
     """Versions valid at ``at`` (both ends inclusive) that are not tombstones."""
-    t = _ts(at)
+    t = ts_literal(at)
     return history.where((F.col("deleted_flg") == "N")
                          & (F.col("effective_from") <= t) & (t <= F.col("effective_to")))
 
@@ -108,7 +105,7 @@ def plan_merge(history: DataFrame, staged: DataFrame, spec: Scd2Spec, run_ts: da
     open_rows = history.where(_is_open()).select(key, cur.alias("cur"))
     cur_type = open_rows.schema["cur"].dataType
     source = staged.where(F.col(key).isNotNull())
-    is_change = F.lit(True) if since is None else (F.col("change_ts") > _ts(since))
+    is_change = F.lit(True) if since is None else (F.col("change_ts") > ts_literal(since))
     source_rows = source.select(
         key,
         F.lit(None).cast(cur_type).alias("cur"),
@@ -136,7 +133,7 @@ def plan_merge(history: DataFrame, staged: DataFrame, spec: Scd2Spec, run_ts: da
     after_cur = c["effective_from"] + one_second()
     start = (F.when(F.col("action") == NEW, d["change_ts"])
              .when(F.col("action").isin(CHANGED, RETURNED), F.greatest(d["change_ts"], after_cur))
-             .when(F.col("action") == DELETED, F.greatest(_ts(run_ts), after_cur)))
+             .when(F.col("action") == DELETED, F.greatest(ts_literal(run_ts), after_cur)))
     return keyed.withColumn("action", action).withColumn("start", start)
 
 
@@ -155,9 +152,9 @@ def _emit(plan: DataFrame, spec: Scd2Spec, actions: tuple[str, ...] | None) -> D
     c, d, a, s = F.col("cur"), F.col("chg"), F.col("action"), F.col("start")
     closes = a.isin(CHANGED, RETURNED, DELETED)
     old = _version(spec, c, c["effective_from"],
-                   F.when(closes, s - one_second()).otherwise(_ts(OPEN)), c["deleted_flg"])
-    new = _version(spec, d, s, _ts(OPEN), F.lit("N"))
-    tombstone = _version(spec, c, s, _ts(OPEN), F.lit("Y"))
+                   F.when(closes, s - one_second()).otherwise(ts_literal(OPEN)), c["deleted_flg"])
+    new = _version(spec, d, s, ts_literal(OPEN), F.lit("N"))
+    tombstone = _version(spec, c, s, ts_literal(OPEN), F.lit("Y"))
     rows = F.array(
         F.when(c.isNotNull(), old),
         F.when(a.isin(NEW, CHANGED, RETURNED), new),

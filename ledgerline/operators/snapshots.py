@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import blank_to_null, file_day
-from ledgerline.operators.scd2 import DELETED, NEW, one_second, RETURNED, CHANGED, Scd2Spec, _ts
+from ledgerline.functions import blank_to_null, file_day, ts_literal
+from ledgerline.operators.scd2 import CHANGED, DELETED, NEW, RETURNED, Scd2Spec, one_second
 from ledgerline.schemas import OPEN
 
 # The daily run starts at this time of day; a snapshot's versions start then.
@@ -97,7 +97,7 @@ def replay(rows: DataFrame, spec: Scd2Spec, at: time = DEFAULT_BATCH_TIME) -> Da
     )
     versions = with_gone.select(spec.key, F.inline(F.filter(events, lambda e: e.isNotNull())))
     w = Window.partitionBy(spec.key).orderBy("effective_from")
-    end = F.coalesce(F.lead("effective_from").over(w) - one_second(), _ts(OPEN))
+    end = F.coalesce(F.lead("effective_from").over(w) - one_second(), ts_literal(OPEN))
     return versions.select(spec.key, *spec.columns, "effective_from",
                            end.alias("effective_to"), "deleted_flg")
 
