@@ -22,6 +22,7 @@ from ledgerline.operators import feeds as feed_ops
 from ledgerline.operators import fraud, scd2, snapshots, staging
 from ledgerline.operators.scd2 import ACCOUNT_SPEC, CARD_SPEC, CLIENT_SPEC, TERMINAL_SPEC, Scd2Spec
 from ledgerline.schemas import TERMINAL_COLUMNS, TRANSACTION_FACT_COLUMNS
+from ledgerline.session import shared_dir
 from ledgerline.warehouse import (
     BLACKLIST_SCHEMA, INITIAL, REPORT_SCHEMA, TRANSACTIONS_SCHEMA, Warehouse, run_id,
 )
@@ -172,7 +173,11 @@ class DailyRun:
                     merged = snapshots.replay(rows, TERMINAL_SPEC)
                 else:
                     merged = history
-                    for day in days:
+                    for i, day in enumerate(days):
+                        if i:
+                            # Cut the lineage between days in the shared checkpoint folder.
+                            shared_dir(self.spark)
+                            merged = merged.checkpoint()
                         staged = snapshots.as_staged(rows.where(F.col("day") == F.lit(day)), TERMINAL_SPEC)
                         b = datetime.combine(day, snapshots.DEFAULT_BATCH_TIME)
                         merged = scd2.scd2_merge(merged, staged, TERMINAL_SPEC, b)

@@ -17,6 +17,8 @@ ACCOUNT_HISTORY_DDL = ("account_num string, valid_to timestamp_ntz, client strin
                        "effective_to timestamp_ntz, deleted_flg string")
 CARD_HISTORY_DDL = ("card_num string, account_num string, effective_from timestamp_ntz, "
                     "effective_to timestamp_ntz, deleted_flg string")
+TERMINAL_HISTORY_DDL = ("terminal_id string, terminal_type string, terminal_city string, terminal_address string, "
+                        "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string")
 MARKS_DDL = "schema_name string, table_name string, max_update_dt timestamp_ntz"
 TX_DDL = ("trans_id string, trans_date timestamp_ntz, amt decimal(18,2), card_num string, oper_type string, "
           "oper_result string, terminal string")
