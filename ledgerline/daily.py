@@ -242,8 +242,10 @@ class DailyRun:
 
     def report_rows(self) -> DataFrame:
         """The report rows stamped with this run's time."""
-        return (self.spark.read.schema(REPORT_SCHEMA).parquet(self.wh.path("fraud_report"))
-                .where(F.col("report_dt") == F.lit(self.run_ts).cast("timestamp_ntz")))
+        report = self.wh.read_append_only("fraud_report", REPORT_SCHEMA)
+        if report is None:
+            return self.spark.createDataFrame([], REPORT_SCHEMA)
+        return report.where(F.col("report_dt") == F.lit(self.run_ts).cast("timestamp_ntz"))
 
 
 def append_new_transactions(wh: Warehouse, fact_rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerline.plans.history import (
 from ledgerline.plans.sql_parts import profile_sql
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import Tables
-from ledgerline.warehouse import REPORT_SCHEMA
+from ledgerline.warehouse import REPORT_SCHEMA, Warehouse
 
 # Steps after which the restart job stops its first two attempts: once after the
 # histories are written but before their marks, once after the report but before its mark.
@@ -73,7 +73,8 @@ def daily_run_multi_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         run_ts = datetime.combine(last_day + timedelta(days=1), DAILY_RUN_TIME)
         bank = _bank(t) if k == MULTI_DAY_RUNS else None
         run_daily(spark, root, run_ts, _feeds(t, last_day), bank, t.initial_state())
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{root}/fraud_report")
+    report = Warehouse(spark, root).read_append_only("fraud_report", REPORT_SCHEMA)
+    return report if report is not None else spark.createDataFrame([], REPORT_SCHEMA)
 
 
 # ----- DuckDB reference queries ---------------------------------------------
