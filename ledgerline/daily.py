@@ -24,7 +24,7 @@ from ledgerline.operators.scd2 import ACCOUNT_SPEC, CARD_SPEC, CLIENT_SPEC, TERM
 from ledgerline.schemas import TERMINAL_COLUMNS, TRANSACTION_FACT_COLUMNS
 from ledgerline.session import shared_dir
 from ledgerline.warehouse import (
-    BLACKLIST_SCHEMA, INITIAL, REPORT_SCHEMA, TRANSACTIONS_SCHEMA, Warehouse, run_id,
+    BLACKLIST_SCHEMA, DEFAULT_ID_BUCKETS, INITIAL, REPORT_SCHEMA, TRANSACTIONS_SCHEMA, Warehouse, run_id,
 )
 
 __all__ = ["Warehouse", "DailyRun", "Feeds", "BankSources", "InitialState", "RunStopped", "run_daily",
@@ -88,11 +88,11 @@ class DailyRun:
     """One run of the batch at ``run_ts`` against the warehouse at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, run_ts: datetime, initial: InitialState,
-                 stop_after: str | None = None):
+                 stop_after: str | None = None, id_buckets: int = DEFAULT_ID_BUCKETS):
         if stop_after is not None and stop_after not in STEPS:
             raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
         self.spark = spark
-        self.wh = Warehouse(spark, root)
+        self.wh = Warehouse(spark, root, id_buckets)
         self.run_ts = run_ts
         self.rid = run_id(run_ts)
         self.stop_after = stop_after
@@ -288,9 +288,13 @@ def write_report(wh: Warehouse, rows: DataFrame) -> None:
 
 def run_daily(spark: SparkSession, root: str, run_ts: datetime, feeds: Feeds,
               bank: BankSources | None, initial: InitialState,
-              stop_after: str | None = None) -> DataFrame:
-    """Run the whole batch at ``run_ts`` and return the report rows it appended."""
-    run = DailyRun(spark, root, run_ts, initial, stop_after)
+              stop_after: str | None = None, id_buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+    """Run the whole batch at ``run_ts`` and return the report rows it appended.
+
+    ``id_buckets`` fixes the trans_id index layout of a new warehouse; keep it
+    the same for every run against one warehouse.
+    """
+    run = DailyRun(spark, root, run_ts, initial, stop_after, id_buckets)
     run.load_transactions(feeds.transactions)
     run.load_blacklist(feeds.passports)
     run.load_terminals(feeds.terminals)
