@@ -189,14 +189,15 @@ class DailyRun:
 
     def _load_dimension(self, step: str, table: str, staged: DataFrame | None, spec: Scd2Spec,
                         source: staging.SourceTable) -> None:
-        if staged is not None and staged.isEmpty():
-            # An empty extract is an outage, not a bank with no customers: the
-            # table is treated as missing so nothing is marked deleted.
-            staged = None
         if staged is not None:
             # The history and the mark must see the same source rows, and a
             # database may change between two reads: stage the extract once.
             staged = self.wh.write_version(staged, f"staging_{table}", self.rid)
+            if staged.isEmpty():
+                # An empty extract is an outage, not a bank with no customers:
+                # the table is treated as missing so nothing is marked deleted.
+                staged = None
+        if staged is not None:
             since = self.mark(source.schema_name, source.mark_table)
             merged = scd2.scd2_merge(self._state(table), staged, spec, self.run_ts, since=since)
             self._new_version(table, merged)
