@@ -22,7 +22,7 @@ from ledgerline.operators import feeds as feed_ops
 from ledgerline.operators import fraud, scd2, snapshots, staging
 from ledgerline.operators.scd2 import ACCOUNT_SPEC, CARD_SPEC, CLIENT_SPEC, TERMINAL_SPEC, Scd2Spec
 from ledgerline.schemas import TERMINAL_COLUMNS, TRANSACTION_FACT_COLUMNS
-from ledgerline.session import shared_dir
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.warehouse import (
     BLACKLIST_SCHEMA, DEFAULT_ID_BUCKETS, INITIAL, REPORT_SCHEMA, TRANSACTIONS_SCHEMA, Warehouse, run_id,
 )
@@ -176,7 +176,7 @@ class DailyRun:
                     for i, day in enumerate(days):
                         if i:
                             # Cut the lineage between days in the shared checkpoint folder.
-                            shared_dir(self.spark)
+                            ensure_checkpoint_dir(self.spark)
                             merged = merged.checkpoint()
                         staged = snapshots.as_staged(rows.where(F.col("day") == F.lit(day)), TERMINAL_SPEC)
                         b = datetime.combine(day, snapshots.DEFAULT_BATCH_TIME)
@@ -252,8 +252,8 @@ class DailyRun:
         return report.where(F.col("report_dt") == F.lit(self.run_ts).cast("timestamp_ntz"))
 
 
-def append_new_transactions(wh: Warehouse, fact_rows: DataFrame) -> DataFrame:
-    """Append fact rows whose trans_id the fact does not hold yet; return what was appended.
+def append_new_transactions(wh: Warehouse, fact_rows: DataFrame) -> None:
+    """Append fact rows whose trans_id the fact does not hold yet.
 
     The anti join reads the bucketed trans_id index, so only the day's rows
     are shuffled, never the fact. Rows are written under their trans_date day,
@@ -266,7 +266,6 @@ def append_new_transactions(wh: Warehouse, fact_rows: DataFrame) -> DataFrame:
      .write.mode("append").partitionBy("trans_day").parquet(wh.path("transactions")))
     wh.add_transaction_ids(new)
     new.unpersist()
-    return new
 
 
 def read_transactions(wh: Warehouse) -> DataFrame:
