@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import file_day
+from ledgerline.functions import file_day, ts_literal
 from ledgerline.operators import feeds as feed_ops
 from ledgerline.operators import fraud, scd2, snapshots, staging
 from ledgerline.operators.scd2 import ACCOUNT_SPEC, CARD_SPEC, CLIENT_SPEC, TERMINAL_SPEC, Scd2Spec
@@ -164,7 +164,7 @@ class DailyRun:
             rows = snapshots.snapshot_rows(feed, TERMINAL_SPEC)
             done_until = self.mark("DWH", "TERMINALS")
             if done_until is not None:
-                rows = rows.where(snapshots.batch_time(F.col("day")) > F.lit(done_until).cast("timestamp_ntz"))
+                rows = rows.where(snapshots.batch_time(F.col("day")) > ts_literal(done_until))
             # One row per delivered day: a handful of dates.
             days = sorted(r["day"] for r in rows.select("day").distinct().collect())
             if days:
@@ -249,7 +249,7 @@ class DailyRun:
         report = self.wh.read_append_only("fraud_report", REPORT_SCHEMA)
         if report is None:
             return self.spark.createDataFrame([], REPORT_SCHEMA)
-        return report.where(F.col("report_dt") == F.lit(self.run_ts).cast("timestamp_ntz"))
+        return report.where(F.col("report_dt") == ts_literal(self.run_ts))
 
 
 def append_new_transactions(wh: Warehouse, fact_rows: DataFrame) -> None:

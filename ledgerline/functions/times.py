@@ -24,8 +24,14 @@ FILE_DAY_PATTERN = r"_([0-9]{2})([0-9]{2})([0-9]{4})(_|\.|$)"
 
 
 def ts_literal(value: datetime | Column) -> Column:
-    """A TIMESTAMP_NTZ literal for a Python datetime; a Column passes through."""
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal for a Python datetime; a Column passes through.
+
+    The literal is built from text: a Python datetime literal would pass
+    through a zoned timestamp and shift by the session's zone offset.
+    """
+    if isinstance(value, Column):
+        return value
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def second_grain(c: Column | str) -> Column:
@@ -39,7 +45,7 @@ def second_grain(c: Column | str) -> Column:
 def change_ts(update_dt: Column | str, create_dt: Column | str) -> Column:
     """update_dt, else create_dt, else 1900-01-01, cut to the second."""
     return second_grain(F.coalesce(as_col(update_dt), as_col(create_dt),
-                                   F.lit(NO_DATE).cast("timestamp_ntz")))
+                                   ts_literal(NO_DATE)))
 
 
 def parse_feed_timestamp(c: Column | str) -> Column:

@@ -77,7 +77,7 @@ def _listed(blacklist: DataFrame) -> DataFrame:
 def _expired(valid_to: Column, at: Column, null_expiry: str) -> Column:
     expired = valid_to < at
     if null_expiry == "never":
-        expired = expired & ~valid_to.eqNullSafe(F.lit(NO_DATE).cast("timestamp_ntz"))
+        expired = expired & ~valid_to.eqNullSafe(ts_literal(NO_DATE))
     return F.coalesce(expired, F.lit(False))
 
 

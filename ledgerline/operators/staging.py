@@ -14,12 +14,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import blank_to_null, change_ts, normalize_card, second_grain
+from ledgerline.functions import blank_to_null, change_ts, normalize_card, second_grain, ts_literal
 from ledgerline.schemas import NO_DATE
 
 
 def _expiry(c: str) -> Column:
-    return F.coalesce(second_grain(c), F.lit(NO_DATE).cast("timestamp_ntz"))
+    return F.coalesce(second_grain(c), ts_literal(NO_DATE))
 
 
 def stage_clients(clients: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def changed_since(staged: DataFrame, mark: datetime | None,
     """
     if mark is None:
         return staged
-    m = F.lit(mark).cast("timestamp_ntz")
+    m = ts_literal(mark)
     if update_dt is not None and create_dt is not None:
         staged = staged.where((update_dt > m) | (update_dt.isNull() & ((create_dt > m) | create_dt.isNull())))
     return staged.where(F.col("change_ts") > m)
@@ -97,7 +97,7 @@ def pushable_change_filter(mark: datetime | None) -> Column | None:
     """Filter on the raw ``update_dt``/``create_dt`` that keeps every changed row."""
     if mark is None:
         return None
-    m = F.lit(mark).cast("timestamp_ntz")
+    m = ts_literal(mark)
     u, c = F.col("update_dt"), F.col("create_dt")
     return (u > m) | (u.isNull() & ((c > m) | c.isNull()))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.daily import DailyRun
+from ledgerline.functions import ts_literal
 from ledgerline.operators import feeds, fraud
 from ledgerline.plans.history import RUN_TS
 from ledgerline.plans.sql_parts import PASSPORT_CHECKS_SQL, PROFILE_AT_RUN_SQL, TRANSACTION_FACT_SQL
@@ -54,7 +55,7 @@ def fraud_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _expired_passport(enriched: DataFrame) -> DataFrame:
-    return enriched.where(F.col("passport_valid_to") < F.lit(RUN_TS).cast("timestamp_ntz"))
+    return enriched.where(F.col("passport_valid_to") < ts_literal(RUN_TS))
 
 
 def fraud_expired_passport(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def fraud_expired_passport(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_expired_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions on an expired account whose passport is neither expired nor listed."""
     i = _Inputs(spark, tables_dir)
-    run = F.lit(RUN_TS).cast("timestamp_ntz")
+    run = ts_literal(RUN_TS)
     enriched = i.enriched().join(i.blacklist.select("passport_num", F.lit(True).alias("listed")),
                                  "passport_num", "left")
     return (enriched.where((F.col("account_valid_to") < run)

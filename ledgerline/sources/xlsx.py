@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import ts_literal
 from ledgerline.schemas import WORKBOOK_EPOCH
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -155,7 +156,7 @@ def cell_kind(i: int) -> Column:
 def serial_to_timestamp(text: Column, whole_day: bool) -> Column:
     """A workbook day serial (days after 1899-12-30) as TIMESTAMP_NTZ at second grain."""
     days = text.try_cast("double")
-    epoch = F.lit(WORKBOOK_EPOCH).cast("timestamp_ntz")
+    epoch = ts_literal(WORKBOOK_EPOCH)
     if whole_day:
         return F.timestamp_add("DAY", F.floor(days).cast("int"), epoch)
     return F.timestamp_add("SECOND", F.round(days * 86400).cast("long"), epoch)
