@@ -105,3 +105,20 @@ def test_routing_by_prefix(spark, tmp_path):
     assert got == [("passport_blacklist_01032024_00.xlsx", "passports"),
                    ("terminals_01032024_00.xlsx", "terminals"),
                    ("transactions_01032024_00.txt", "transactions")]
+
+
+def test_drop_folder_reads_every_present_feed(spark, tmp_path):
+    from ledgerline.sources.drop_folder import read_drop_folder
+    # Made-up files for the test: two transaction files and one terminal workbook, no passport list.
+    for day in ("01032024", "02032024"):
+        (tmp_path / f"transactions_{day}_00.txt").write_text(
+            "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal\n"
+            f"{day};2024-03-01 10:00:00;1,00;4000 0000 0000 0001;PAYMENT;SUCCESS;T1\n", encoding="utf-8")
+    header = '<row r="1">' + "".join(_inline(f"{c}1", h) for c, h in zip("ABCD", ["id", "t", "c", "a"])) + "</row>"
+    _workbook(tmp_path / "terminals_01032024_00.xlsx", "terminals",
+              header + '<row r="2">' + _inline("A2", "A001") + "</row>")
+    feeds = read_drop_folder(spark, str(tmp_path))
+    assert feeds.passports is None
+    assert sorted(r.file_name for r in feeds.transactions.collect()) == [
+        "transactions_01032024_00.txt", "transactions_02032024_00.txt"]
+    assert [r.terminal_id for r in feeds.terminals.collect()] == ["A001"]
