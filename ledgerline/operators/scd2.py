@@ -203,15 +203,17 @@ def validate(history: DataFrame, key: str, table_name: str) -> DataFrame:
     """
     w = Window.partitionBy(key).orderBy("effective_from", "effective_to")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
+    # Grouped by the key column itself (renamed only at the end) so the
+    # aggregate reuses the window's partitioning instead of shuffling again.
     per_row = history.select(
-        F.col(key).alias("key"),
+        F.col(key),
         (F.col("effective_from") > F.col("effective_to")).alias("inverted"),
         (F.max("effective_to").over(before) >= F.col("effective_from")).alias("overlap"),
         (F.lead("effective_from").over(w) != F.col("effective_to") + one_second()).alias("gap"),
         _is_open().alias("is_open"),
         (~F.coalesce(F.col("deleted_flg").isin("N", "Y"), F.lit(False))).alias("bad_flag"),
     )
-    flags = per_row.groupBy("key").agg(
+    flags = per_row.groupBy(key).agg(
         F.max(F.coalesce("inverted", F.lit(False))).alias("inverted"),
         F.max(F.coalesce("overlap", F.lit(False))).alias("overlap"),
         F.max(F.coalesce("gap", F.lit(False))).alias("gap"),
@@ -220,5 +222,5 @@ def validate(history: DataFrame, key: str, table_name: str) -> DataFrame:
     )
     found = F.array(*[F.when(F.col(p), F.lit(p)) for p in PROBLEMS])
     return flags.select(
-        F.lit(table_name).alias("table_name"), "key",
+        F.lit(table_name).alias("table_name"), F.col(key).alias("key"),
         F.explode(F.filter(found, lambda p: p.isNotNull())).alias("problem"))

@@ -82,3 +82,11 @@ def test_fact_append_does_not_shuffle_the_fact(spark, tmp_path):
     assert "SortMergeJoin LeftAnti" in tree and "Scan parquet spark_catalog" in tree
     assert tree.count("Exchange") == 1
     assert "Bucketed: true" in plan
+
+
+def test_history_jobs_shuffle_once_per_table(spark):
+    d = data_dir("sf0.001")
+    validate_tree = plan_of(history.scd2_validate(spark, d)).split("\n\n")[0]
+    assert validate_tree.count("Exchange") == 3
+    merge_tree = plan_of(history.scd2_merge_delta_only(spark, d)).split("\n\n")[0]
+    assert merge_tree.count("Exchange") == 1
