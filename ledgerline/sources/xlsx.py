@@ -120,15 +120,26 @@ def decode_sheet(data: bytes, sheet: str) -> Iterator[tuple[int, list[str | None
                 row.clear()
 
 
+# Decoded rows are handed back to Spark in chunks of this many, so a large
+# sheet is never held whole in the task's memory.
+CHUNK_ROWS = 50_000
+
+
 def _decoder(sheet: str):
+    columns = ["file_name", "row_num", "cells", "kinds"]
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = []
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 name = path.rsplit("/", 1)[-1]
                 for num, texts, kinds in decode_sheet(bytes(content), sheet):
                     out.append((name, num, texts, kinds))
-            yield pd.DataFrame(out, columns=["file_name", "row_num", "cells", "kinds"])
+                    if len(out) >= CHUNK_ROWS:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
+        if out:
+            yield pd.DataFrame(out, columns=columns)
     return decode
 
 
