@@ -129,7 +129,7 @@ class Warehouse:
         The bucket layout lives in the files; declaring the table again in a
         new session (``IF NOT EXISTS``) reads the same buckets.
         """
-        name = "ledgerline_ids_" + hashlib.sha1(self.root.encode()).hexdigest()[:16]
+        name = f"ledgerline_ids_{hashlib.sha1(self.root.encode()).hexdigest()[:16]}_{self.id_buckets}"
         location = f"{self.root}/transaction_ids_b{self.id_buckets}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (trans_id STRING) USING parquet "
                        f"CLUSTERED BY (trans_id) INTO {self.id_buckets} BUCKETS LOCATION '{location}'")
