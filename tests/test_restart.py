@@ -52,3 +52,27 @@ def test_second_run_with_same_inputs_appends_nothing_new(spark, tmp_path):
     assert first > 0 and second == 0
     fact = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(f"{root}/transactions")
     assert fact.count() == fact.select("trans_id").distinct().count()
+
+
+def test_index_catches_up_after_a_stop_between_fact_and_index(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerline.daily import append_new_transactions
+    from ledgerline.operators import feeds
+    from ledgerline.schemas import TRANSACTION_FACT_COLUMNS
+
+    t = Tables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "wh"), id_buckets=8)
+    day1 = feeds.transactions_fact(t.transaction_feed.where("file_name LIKE '%0103%'"))
+    append_new_transactions(wh, day1)
+    # A stop after the fact write: day 2's new rows reach the fact but not the index.
+    day2 = feeds.transactions_fact(t.transaction_feed.where("file_name LIKE '%0203%'"))
+    orphan = day2.join(wh.spark.table(wh.id_index_table()), "trans_id", "left_anti")
+    (orphan.select(*TRANSACTION_FACT_COLUMNS, F.to_date("trans_date").alias("trans_day"))
+     .write.mode("append").partitionBy("trans_day").parquet(wh.path("transactions")))
+    assert wh.transaction_ids().count() == spark.read.schema(TRANSACTIONS_SCHEMA).parquet(
+        wh.path("transactions")).count()
+    append_new_transactions(wh, feeds.transactions_fact(t.transaction_feed))
+    fact = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(wh.path("transactions"))
+    assert fact.count() == fact.select("trans_id").distinct().count()
+    assert fact.count() == feeds.transactions_fact(t.transaction_feed).count()
