@@ -21,7 +21,8 @@ def _nearest(edges: DataFrame) -> DataFrame:
     The minimum is aggregated before the shuffle and joined back, so a node with
     very many neighbours is a skewed join side, which Spark splits, and never one group.
     """
-    return edges.join(edges.groupBy("node").agg(F.min("other").alias("least")), "node")
+    # Both sides grow with the graph, so neither is ever gathered on the driver to be broadcast.
+    return edges.join(edges.groupBy("node").agg(F.min("other").alias("least")).hint("merge"), "node")
 
 
 def _link_larger(edges: DataFrame) -> DataFrame:

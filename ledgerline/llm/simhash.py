@@ -86,16 +86,16 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCK
     keyed = prints.select("node", "bits", F.explode(_block_keys(F.col("bits"), max_bits, blocks)).alias("key"))
     keyed = keyed.select("node", "bits", "key.*")
     sizes = keyed.groupBy("choice", "part").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = written(keyed.join(sizes, ["choice", "part"]), "blocks")
+    shared = written(keyed.join(sizes.hint("merge"), ["choice", "part"]), "blocks")
     few = shared.filter(F.col("n") <= crowd).drop("n")
     other = few.select("choice", "part", F.col("node").alias("b"), F.col("bits").alias("other_bits"))
-    pairs = (few.join(other, ["choice", "part"]).filter(F.col("node") < F.col("b"))
+    pairs = (few.join(other.hint("merge"), ["choice", "part"]).filter(F.col("node") < F.col("b"))
              .filter(F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= max_bits)
              .select(F.col("node").alias("a"), "b"))
     many = shared.filter(F.col("n") > crowd).select("node", "bits").distinct()
     between = many.select("node", "bits", F.explode(_within(F.col("bits"), max_bits // 2)).alias("pattern"))
     centre = between.groupBy("pattern").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    through = between.join(centre, "pattern").filter("a <> node").select("a", F.col("node").alias("b"))
+    through = between.join(centre.hint("merge"), "pattern").filter("a <> node").select("a", F.col("node").alias("b"))
     return pairs.unionByName(through).distinct()
 
 
@@ -109,8 +109,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
                    "fingerprints")
     distinct = rows.groupBy("bits").agg(F.min("id").alias("node"))
     found = connected_components(close_pairs(distinct, max_bits))
-    classes = distinct.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(classes, "bits").select(F.col("id").alias(id_col), "bits", "component_id")
+    classes = distinct.join(found.hint("merge"), "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    return rows.join(classes.hint("merge"), "bits").select(F.col("id").alias(id_col), "bits", "component_id")
 
 
 def first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
@@ -123,7 +123,7 @@ def first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits:
     found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
     firsts = found.filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("first")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    return rows.join(firsts, F.col("id") == F.col("first"), "left_semi").dropDuplicates(["id"]).select("row.*")
+    return rows.join(firsts.hint("merge"), F.col("id") == F.col("first"), "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
