@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 from ledgerline.llm.corpus import read
 
 BYTE_BPE = "byte_bpe_50k.json"
+WORDS_AT_ONCE = 1 << 21
 
 # White space as Unicode defines it, spelled out because \s alone is ASCII here.
 _BLANK = r"\s\x{85}\p{Z}"
@@ -83,11 +84,16 @@ def _ids_of_words(words: pa.Array, definition: str) -> pa.ListArray:
 
 
 def encode(words: pa.ListArray, definition: str) -> pa.ListArray:
-    """Token ids of each document, given its words."""
-    ids = _ids_of_words(pc.list_flatten(words), definition)
+    """Token ids of each document, given its words. Words are encoded in runs of WORDS_AT_ONCE, which bounds memory."""
+    flat = pc.list_flatten(words)
+    parts, sizes = [pa.array([], type=pa.int32())], [np.zeros(1, np.int64)]
+    for start in range(0, len(flat), WORDS_AT_ONCE):
+        ids = _ids_of_words(flat.slice(start, WORDS_AT_ONCE), definition)
+        parts.append(ids.flatten())
+        sizes.append(np.asarray(pc.list_value_length(ids)))
+    token_ends = np.cumsum(np.concatenate(sizes))
     word_ends = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(words), 0)))]
-    ends = np.asarray(ids.offsets)[word_ends] - ids.offsets[0].as_py()
-    return pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), ids.flatten())
+    return pa.ListArray.from_arrays(pa.array(token_ends[word_ends], type=pa.int32()), pa.concat_arrays(parts))
 
 
 @lru_cache(maxsize=2)
