@@ -52,7 +52,11 @@ class Feeds:
 
 @dataclass
 class BankSources:
-    """Full current content of the operational bank tables."""
+    """Full current content of the operational bank tables.
+
+    None means that a table was not delivered and changes nothing; an empty
+    table means that every row is gone.
+    """
     clients: DataFrame | None = None
     accounts: DataFrame | None = None
     cards: DataFrame | None = None
@@ -134,8 +138,8 @@ class DailyRun:
         if feed is not None:
             checked = feed_ops.check_transactions(feed).persist(StorageLevel.MEMORY_AND_DISK)
             rejects = (checked.where(F.col("reason").isNotNull())
-                       .select(*feed_ops.TRANSACTION_REJECT_COLUMNS, F.lit(self.rid).alias("run_id")))
-            rejects.write.mode("overwrite").partitionBy("run_id").parquet(self.wh.path("transaction_rejects"))
+                       .select(*feed_ops.TRANSACTION_REJECT_COLUMNS))
+            self.wh.write_version(rejects, "transaction_rejects", self.rid)
             fact = feed_ops.one_row_per_transaction(feed_ops.clean_transactions(feed, checked))
             append_new_transactions(self.wh, fact)
             checked.unpersist()
@@ -144,8 +148,7 @@ class DailyRun:
     def load_blacklist(self, feed: DataFrame | None) -> None:
         """Quarantine unreadable rows; append passports not yet listed."""
         if feed is not None:
-            rejects = feed_ops.passport_rejects(feed).select("*", F.lit(self.rid).alias("run_id"))
-            rejects.write.mode("overwrite").partitionBy("run_id").parquet(self.wh.path("passport_rejects"))
+            self.wh.write_version(feed_ops.passport_rejects(feed), "passport_rejects", self.rid)
             entries = feed_ops.blacklist_entries(feed)
             existing = self.wh.read_append_only("blacklist", BLACKLIST_SCHEMA)
             if existing is not None:
@@ -193,11 +196,6 @@ class DailyRun:
             # The history and the mark must see the same source rows, and a
             # database may change between two reads: stage the extract once.
             staged = self.wh.write_version(staged, f"staging_{table}", self.rid)
-            if staged.isEmpty():
-                # An empty extract is an outage, not a bank with no customers:
-                # the table is treated as missing so nothing is marked deleted.
-                staged = None
-        if staged is not None:
             since = self.mark(source.schema_name, source.mark_table)
             merged = scd2.scd2_merge(self._state(table), staged, spec, self.run_ts, since=since)
             self._new_version(table, merged)
@@ -229,7 +227,7 @@ class DailyRun:
                 tx = tx.where(F.col("trans_day") >= F.lit(since.date()))
             rows = fraud.fraud_report(tx, self._state("card_history"), self._state("account_history"),
                                       self._state("client_history"), blacklist, self.run_ts, since=since)
-            write_report(self.wh, rows)
+            write_report(self.wh, rows, self.run_ts)
             latest = self.report_rows().agg(F.max("event_dt").alias("max_update_dt")).select(
                 F.lit("DWH").alias("schema_name"), F.lit("REPORT").alias("table_name"), "max_update_dt")
             self.mark_updates.append(latest)
@@ -279,11 +277,11 @@ def land_snapshot(wh: Warehouse, feed: DataFrame, day) -> None:
      .write.mode("overwrite").parquet(wh.path("terminal_landing")))
 
 
-def write_report(wh: Warehouse, rows: DataFrame) -> None:
-    """Replace the report partitions the rows belong to (one per run time)."""
-    (rows.select("event_dt", "passport", "fio", "phone", "event_type", "report_dt")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_dt").parquet(wh.path("fraud_report")))
+def write_report(wh: Warehouse, rows: DataFrame, run_ts: datetime) -> None:
+    """Replace the report partition of the run at ``run_ts``, also when there is nothing to report."""
+    partition = run_ts.strftime("report_dt=%Y-%m-%d %H%%3A%M%%3A%S")  # partition folders spell a colon as %3A
+    (rows.select("event_dt", "passport", "fio", "phone", "event_type")
+     .write.mode("overwrite").parquet(f"{wh.path('fraud_report')}/{partition}"))
 
 
 def run_daily(spark: SparkSession, root: str, run_ts: datetime, feeds: Feeds,

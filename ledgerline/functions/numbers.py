@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions._col import as_col
 
 # A readable amount once commas are points: optional minus, digits, optional fraction.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _as_point(c: Column | str) -> Column:

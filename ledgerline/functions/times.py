@@ -11,11 +11,12 @@ from ledgerline.functions._col import as_col
 from ledgerline.schemas import NO_DATE
 
 # The one layout of transaction times: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Passport list layouts: yyyy-MM-dd, dd.MM.yyyy and a workbook day serial.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_MONTH_YEAR_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
-SERIAL_PATTERN = r"^[0-9]{1,7}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_MONTH_YEAR_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
+# It may carry any number of leading zeros; more than seven digits after them lie beyond the last valid day.
+SERIAL_PATTERN = r"^0*([0-9]{1,7})\z"
 # Day serials count from 1899-12-30; 2958465 is 9999-12-31, the last valid day.
 SERIAL_EPOCH = date(1899, 12, 30)
 MAX_SERIAL = 2958465
@@ -68,7 +69,7 @@ def parse_passport_date(c: Column | str) -> Column:
     t = F.trim(as_col(c))
     dmy = F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2),
                    F.lit("-"), F.substring(t, 1, 2))
-    serial = t.try_cast("int")
+    serial = F.regexp_extract(t, SERIAL_PATTERN, 1).try_cast("int")
     return (
         F.when(t.rlike(DATE_PATTERN), _day_to_ntz(t.try_cast("date")))
         .when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))

@@ -117,7 +117,9 @@ def plan_merge(history: DataFrame, staged: DataFrame, spec: Scd2Spec, run_ts: da
                               F.lit(False).alias("live"))
              .unionByName(source_rows)
              .groupBy(key)
-             .agg(F.max("cur").alias("cur"), F.max("chg").alias("chg"), F.max("live").alias("live")))
+             .agg(F.sort_array(F.collect_list("cur"), asc=False).alias("opens"),
+                  F.max("chg").alias("chg"), F.max("live").alias("live"))
+             .withColumn("cur", F.get("opens", F.lit(0))))
 
     c, d = F.col("cur"), F.col("chg")
     has_cur, has_chg = c.isNotNull(), d.isNotNull()
@@ -160,6 +162,11 @@ def _emit(plan: DataFrame, spec: Scd2Spec, actions: tuple[str, ...] | None) -> D
         F.when(a.isin(NEW, CHANGED, RETURNED), new),
         F.when(a == DELETED, tombstone),
     )
+    if actions is None:
+        # A sound history has one open version per key. Others stay as they are, for validate() to find.
+        others = F.slice("opens", 2, F.greatest(F.size("opens"), F.lit(1)))
+        rows = F.concat(rows, F.transform(others, lambda o: _version(
+            spec, o, o["effective_from"], ts_literal(OPEN), o["deleted_flg"])))
     selected = plan if actions is None else plan.where(a.isin(*actions))
     return selected.select(F.inline(F.filter(rows, lambda r: r.isNotNull())))
 
@@ -205,10 +212,12 @@ def validate(history: DataFrame, key: str, table_name: str) -> DataFrame:
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     # Grouped by the key column itself (renamed only at the end) so the
     # aggregate reuses the window's partitioning instead of shuffling again.
+    # An inverted version holds no instant, so it can share none with another.
+    inverted = F.coalesce(F.col("effective_from") > F.col("effective_to"), F.lit(False))
     per_row = history.select(
         F.col(key),
-        (F.col("effective_from") > F.col("effective_to")).alias("inverted"),
-        (F.max("effective_to").over(before) >= F.col("effective_from")).alias("overlap"),
+        inverted.alias("inverted"),
+        (~inverted & (F.max(F.when(~inverted, F.col("effective_to"))).over(before) >= F.col("effective_from"))).alias("overlap"),
         (F.lead("effective_from").over(w) != F.col("effective_to") + one_second()).alias("gap"),
         _is_open().alias("is_open"),
         (~F.coalesce(F.col("deleted_flg").isin("N", "Y"), F.lit(False))).alias("bad_flag"),

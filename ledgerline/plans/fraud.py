@@ -50,7 +50,9 @@ def unknown_card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
 def fraud_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose holder's passport is blacklisted, with its first listing date."""
     i = _Inputs(spark, tables_dir)
-    return (i.enriched().join(i.blacklist, "passport_num")
+    # Cards meet the list first, so the transactions are shuffled once, on their card.
+    listed = i.profile().join(i.blacklist, "passport_num")
+    return (i.transactions.join(listed, "card_num")
             .select("trans_id", "trans_date", "passport_num", "entry_dt"))
 
 
@@ -68,11 +70,11 @@ def fraud_expired_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions on an expired account whose passport is neither expired nor listed."""
     i = _Inputs(spark, tables_dir)
     run = ts_literal(RUN_TS)
-    enriched = i.enriched().join(i.blacklist.select("passport_num", F.lit(True).alias("listed")),
-                                 "passport_num", "left")
-    return (enriched.where((F.col("account_valid_to") < run)
-                           & ~F.coalesce(F.col("passport_valid_to") < run, F.lit(False))
-                           & F.col("listed").isNull())
+    # All tests depend on the card alone, so they run before the transactions join.
+    cards = i.profile().join(i.blacklist.select("passport_num"), "passport_num", "left_anti")
+    expired = cards.where((F.col("account_valid_to") < run)
+                          & ~F.coalesce(F.col("passport_valid_to") < run, F.lit(False)))
+    return (i.transactions.join(expired, "card_num")
             .select("trans_id", "trans_date", "account_num", "account_valid_to"))
 
 

@@ -275,12 +275,12 @@ WITH h AS (
   UNION ALL SELECT 'account_history', account_num, effective_from, effective_to, deleted_flg FROM account_history
   UNION ALL SELECT 'card_history', card_num, effective_from, effective_to, deleted_flg FROM card_history),
 w AS (SELECT *,
-  max(effective_to) OVER (PARTITION BY table_name, key ORDER BY effective_from, effective_to
+  max(effective_to) FILTER (WHERE effective_from <= effective_to) OVER (PARTITION BY table_name, key ORDER BY effective_from, effective_to
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
   lead(effective_from) OVER (PARTITION BY table_name, key ORDER BY effective_from, effective_to) AS next_from
   FROM h)
 SELECT DISTINCT table_name, key, 'inverted' AS problem FROM w WHERE effective_from > effective_to
-UNION SELECT DISTINCT table_name, key, 'overlap' FROM w WHERE prev_max >= effective_from
+UNION SELECT DISTINCT table_name, key, 'overlap' FROM w WHERE prev_max >= effective_from AND effective_from <= effective_to
 UNION SELECT DISTINCT table_name, key, 'gap' FROM w WHERE next_from <> effective_to + INTERVAL 1 SECOND
 UNION SELECT table_name, key, 'open_count' FROM h GROUP BY table_name, key
   HAVING count(*) FILTER (WHERE effective_to = {_OPEN_SQL}) <> 1

@@ -53,8 +53,8 @@ pp_parsed AS (
          WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
          WHEN regexp_full_match(t, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}') THEN try_strptime(t, '%d.%m.%Y')
-         WHEN regexp_full_match(t, '[0-9]{1,7}') AND CAST(t AS INTEGER) <= 2958465
-              THEN CAST(DATE '1899-12-30' + CAST(t AS INTEGER) AS TIMESTAMP) END AS p_entry
+         WHEN regexp_full_match(t, '[0-9]+') AND TRY_CAST(t AS HUGEINT) <= 2958465
+              THEN CAST(DATE '1899-12-30' + TRY_CAST(t AS INTEGER) AS TIMESTAMP) END AS p_entry
   FROM pp_trimmed
 ),
 pp_checked AS (

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from ledgerline.daily import Feeds
 from ledgerline.sources.delimited import read_delimited
 from ledgerline.sources.routing import list_folder, route_files
-from ledgerline.sources.workbooks import read_blacklist_workbooks, read_terminal_workbooks
+from ledgerline.sources.workbooks import read_blacklist_feed, read_terminal_workbooks
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> Feeds:
@@ -21,7 +21,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(
         transactions=read_delimited(spark, folder, glob="transact*") if "transactions" in present else None,
         terminals=read_terminal_workbooks(spark, folder) if "terminals" in present else None,
-        passports=read_blacklist_workbooks(spark, folder) if "passports" in present else None,
+        passports=read_blacklist_feed(spark, folder) if "passports" in present else None,
     )
 
 

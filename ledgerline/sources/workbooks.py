@@ -33,6 +33,21 @@ def read_blacklist_workbooks(spark: SparkSession, path: str, glob: str = "passpo
     return rows.select(entry_dt.alias("entry_dt"), passport.alias("passport"), "file_name")
 
 
+def read_blacklist_feed(spark: SparkSession, path: str, glob: str = "passport*.xlsx") -> DataFrame:
+    """entry_date as text, passport and file_name: the passport feed that the daily run loads.
+
+    Text cells stay exactly as written, so an unreadable date can be quarantined
+    with its text; date and number cells are spelled as a time.
+    """
+    rows = xlsx.data_rows(xlsx.read_sheet_rows(spark, path, BLACKLIST_SHEET, glob))
+    value, kind = xlsx.cell(0), xlsx.cell_kind(0)
+    time = F.when(kind == xlsx.DATE, xlsx.serial_to_timestamp(value, whole_day=True)) \
+        .when(kind == xlsx.NUMBER, xlsx.serial_to_timestamp(value, whole_day=False))
+    entry_date = F.coalesce(F.date_format(time, "yyyy-MM-dd HH:mm:ss"), value)
+    passport = F.when(xlsx.cell(1) != F.lit(""), xlsx.cell(1))
+    return rows.select(entry_date.alias("entry_date"), passport.alias("passport"), "file_name")
+
+
 def read_terminal_workbooks(spark: SparkSession, path: str, glob: str = "terminal*.xlsx") -> DataFrame:
     """The four terminal columns (by position; blank cells NULL) and file_name."""
     rows = xlsx.data_rows(xlsx.read_sheet_rows(spark, path, TERMINAL_SHEET, glob))

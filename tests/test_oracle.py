@@ -16,6 +16,7 @@ JOBS = [
     (cleaning.full_name, cleaning.FULL_NAMES_SQL),
     (cleaning.transaction_rejects, cleaning.TRANSACTION_REJECTS_SQL),
     (cleaning.passport_rejects, cleaning.PASSPORT_REJECTS_SQL),
+    (cleaning.rejects_by_file, cleaning.REJECTS_BY_FILE_SQL),
     (history.incremental_extract, history.CHANGED_KEYS_SQL),
     (history.watermark_upsert, history.ADVANCED_MARKS_SQL),
     (history.scd2_classify, history.CLIENT_ACTIONS_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from ledgerline.daily import BankSources, DailyRun, Feeds, InitialState, run_daily
+from ledgerline.functions import parse_amount, parse_feed_timestamp, parse_passport_date
 from ledgerline.operators import scd2, snapshots, staging
 from ledgerline.operators.scd2 import ACCOUNT_SPEC, TERMINAL_SPEC
 from tests.histories import (
@@ -76,7 +77,7 @@ def test_a_run_that_reports_nothing_leaves_the_report_mark_unset(spark, tmp_path
     assert after.mark("BANK", "CLIENTS") is None
 
 
-def test_blacklist_reload_adds_nothing_and_missing_bank_input_deletes_nothing(spark, tmp_path):
+def test_blacklist_reload_adds_nothing_and_only_an_empty_bank_table_deletes(spark, tmp_path):
     # Made-up passports for the test.
     feed = spark.createDataFrame([("2024-01-10", "1000 000001", "passport_blacklist_01032024_00.xlsx"),
                                   ("2024-01-10", "1000 000001", "passport_blacklist_02032024_00.xlsx"),
@@ -87,10 +88,52 @@ def test_blacklist_reload_adds_nothing_and_missing_bank_input_deletes_nothing(sp
     initial = InitialState(empty(spark, CLIENT_HISTORY_DDL), hist, empty(spark, CARD_HISTORY_DDL),
                            empty(spark, MARKS_DDL))
     root = str(tmp_path / "wh")
-    run_daily(spark, root, RUN, Feeds(passports=feed), BankSources(accounts=spark.createDataFrame([], ACCOUNTS_DDL)),
-              initial)
-    run_daily(spark, root, RUN.replace(hour=16), Feeds(passports=feed), None, initial)
+    run_daily(spark, root, RUN, Feeds(passports=feed), None, initial)
+    after = DailyRun(spark, root, RUN.replace(hour=16), initial)
+    assert [r.deleted_flg for r in after.table("account_history").collect()] == ["N"]
+    empty_accounts = BankSources(accounts=spark.createDataFrame([], ACCOUNTS_DDL))
+    run_daily(spark, root, RUN.replace(hour=16), Feeds(passports=feed), empty_accounts, initial)
     after = DailyRun(spark, root, RUN.replace(hour=17), initial)
     listed = spark.read.parquet(f"{root}/blacklist").collect()
     assert sorted(r.passport_num for r in listed) == ["1000 000001", "1000 000002"]
-    assert [r.deleted_flg for r in after.table("account_history").collect()] == ["N"]
+    assert sorted(r.deleted_flg for r in after.table("account_history").collect()) == ["N", "Y"]
+
+
+def test_texts_with_a_trailing_line_feed_are_unreadable_and_serials_may_have_leading_zeros(spark):
+    texts = spark.createDataFrame([("12,50\n", "2024-03-01 10:00:00\n", "45352\n", "00000000045352")],
+                                  "amount string, time string, day string, padded string")
+    row = texts.select(parse_amount("amount"), parse_feed_timestamp("time"), parse_passport_date("day"),
+                       parse_passport_date("padded")).first()
+    assert tuple(row) == (None, None, None, datetime(2024, 3, 1))
+
+
+def test_an_inverted_version_overlaps_nothing(spark):
+    hist = spark.createDataFrame([("ACC1", None, "C1", datetime(2023, 1, 5), datetime(2023, 1, 1), "N"),
+                                  ("ACC1", None, "C1", datetime(2023, 1, 1), datetime(2023, 1, 4, 23, 59, 59), "N"),
+                                  ("ACC1", None, "C1", datetime(2023, 1, 5), OPEN, "N")], ACCOUNT_HISTORY_DDL)
+    problems = {r.problem for r in scd2.validate(hist, "account_num", "account_history").collect()}
+    assert "inverted" in problems and "overlap" not in problems
+
+
+def test_a_second_open_version_survives_the_merge(spark):
+    hist = spark.createDataFrame([("ACC1", None, "C1", datetime(2023, 1, 1), OPEN, "N"),
+                                  ("ACC1", None, "C2", datetime(2023, 2, 1), OPEN, "N")], ACCOUNT_HISTORY_DDL)
+    nothing = staging.stage_accounts(spark.createDataFrame([], ACCOUNTS_DDL))
+    out = scd2.scd2_merge(hist, nothing, ACCOUNT_SPEC, RUN, full_snapshot=False)
+    assert sorted(r.client for r in out.collect()) == ["C1", "C2"]
+
+
+def test_each_run_replaces_only_its_own_rejects(spark, tmp_path):
+    # Made-up unreadable passport entry for the test.
+    ddl = "entry_date string, passport string, file_name string"
+    bad = spark.createDataFrame([("n/a", "1000 000001", "passport_blacklist_01032024_00.xlsx")], ddl)
+    root, was = str(tmp_path / "wh"), spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        run_daily(spark, root, RUN, Feeds(passports=bad), None, _initial(spark))
+        run_daily(spark, root, RUN.replace(hour=16), Feeds(passports=bad), None, _initial(spark))
+        assert spark.read.parquet(f"{root}/passport_rejects").count() == 2
+        run_daily(spark, root, RUN.replace(hour=16), Feeds(passports=bad.limit(0)), None, _initial(spark))
+        assert spark.read.parquet(f"{root}/passport_rejects").count() == 1
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", was)
