@@ -127,7 +127,8 @@ def token_ids(text: Column, definition: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(words: pa.Array) -> pa.Array:
         return encode(words, definition)
-    return ids(words_of(text, definition))
+    # Spark may copy a deterministic function into every expression that uses its result, and so encode again for each.
+    return ids.asNondeterministic()(words_of(text, definition))
 
 
 def text_of(ids: Column, definition: str) -> Column:
