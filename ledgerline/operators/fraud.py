@@ -56,6 +56,28 @@ def card_profile(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
             .select(*PROFILE_COLUMNS))
 
 
+def holder_periods(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Who held each card over its whole life: one row per card, account and client version that overlap.
+
+    ``held_from`` and ``held_to`` bound the seconds that the three versions share, both
+    inclusive. The periods that hold an instant are exactly ``card_profile`` at that instant.
+    """
+    def live(history: DataFrame, prefix: str, *columns: Column | str) -> DataFrame:
+        return history.where(F.col("deleted_flg") == "N").select(
+            *columns, F.col("effective_from").alias(f"{prefix}_from"), F.col("effective_to").alias(f"{prefix}_to"))
+
+    card = live(cards, "card", "card_num", "account_num")
+    account = live(accounts, "account", "account_num", F.col("valid_to").alias("account_valid_to"),
+                   F.col("client").alias("client_id"))
+    client = live(clients, "client", "client_id", "passport_num", "passport_valid_to", "phone",
+                  full_name("first_name", "last_name", "patronymic").alias("fio"))
+    return (card.join(account, "account_num").join(client, "client_id")
+            .withColumn("held_from", F.greatest("card_from", "account_from", "client_from"))
+            .withColumn("held_to", F.least("card_to", "account_to", "client_to"))
+            .where(F.col("held_from") <= F.col("held_to"))
+            .select("card_num", "held_from", "held_to", *PROFILE_COLUMNS[1:]))
+
+
 def enrich(transactions: DataFrame, profile: DataFrame) -> DataFrame:
     """Every transaction with its card's profile; NULL profile fields for unknown cards."""
     return (transactions.select("trans_id", "trans_date", "card_num")
@@ -89,15 +111,20 @@ def event_type(passport_valid_to: Column, listed: Column, account_valid_to: Colu
             .cast("int"))
 
 
-def flagged_cards(profile: DataFrame, blacklist: DataFrame, run_ts: datetime,
-                  null_expiry: str = "expired") -> DataFrame:
-    """Profiles whose card breaks a rule at ``run_ts``, with the event type."""
+def judged_cards(profile: DataFrame, blacklist: DataFrame, run_ts: datetime,
+                 null_expiry: str = "expired") -> DataFrame:
+    """Every profile with the event type of its card at ``run_ts``, NULL when it breaks no rule."""
     at = ts_literal(run_ts)
-    judged = profile.join(_listed(blacklist), "passport_num", "left").select(
+    return profile.join(_listed(blacklist), "passport_num", "left").select(
         *PROFILE_COLUMNS,
         event_type(F.col("passport_valid_to"), F.col("listed_since").isNotNull(),
                    F.col("account_valid_to"), at, null_expiry).alias("event_type"))
-    return judged.where(F.col("event_type").isNotNull())
+
+
+def flagged_cards(profile: DataFrame, blacklist: DataFrame, run_ts: datetime,
+                  null_expiry: str = "expired") -> DataFrame:
+    """Profiles whose card breaks a rule at ``run_ts``, with the event type."""
+    return judged_cards(profile, blacklist, run_ts, null_expiry).where(F.col("event_type").isNotNull())
 
 
 def _report_rows(df: DataFrame, run_ts: datetime) -> DataFrame:
@@ -113,12 +140,10 @@ def fraud_report(transactions: DataFrame, cards: DataFrame, accounts: DataFrame,
                  clients: DataFrame, blacklist: DataFrame, run_ts: datetime,
                  since: datetime | None = None,
                  evaluate_at: Literal["run", "event"] = "run",
-                 null_expiry: Literal["expired", "never"] = "expired",
-                 keep_trans_id: bool = False) -> DataFrame:
+                 null_expiry: Literal["expired", "never"] = "expired") -> DataFrame:
     """One report row per flagged transaction (equal rows both stay).
 
-    ``since`` keeps only transactions strictly after a report mark. With
-    ``keep_trans_id`` the rows also carry ``trans_id`` for idempotent storage.
+    ``since`` keeps only transactions strictly after a report mark.
     """
     tx = transactions
     if since is not None:
@@ -131,10 +156,7 @@ def fraud_report(transactions: DataFrame, cards: DataFrame, accounts: DataFrame,
         judged = _judge_at_event(tx, cards, accounts, clients, blacklist, null_expiry)
     else:
         raise ValueError(f"evaluate_at must be 'run' or 'event', not {evaluate_at!r}")
-    out = _report_rows(judged, run_ts)
-    if keep_trans_id:
-        out = out.withColumn("trans_id", judged["trans_id"])
-    return out
+    return _report_rows(judged, run_ts)
 
 
 def judge_with_flagged(transactions: DataFrame, flagged: DataFrame) -> DataFrame:
@@ -151,37 +173,43 @@ def _judge_at_event(tx: DataFrame, cards: DataFrame, accounts: DataFrame, client
                     blacklist: DataFrame, null_expiry: str) -> DataFrame:
     """Transactions judged against the versions and the blacklist at their own time.
 
-    Each join is an equi-join on the key with the validity interval as an extra
-    condition, so it still shuffles on the key and never forms pairs beyond
-    a key's own versions.
+    The histories and the blacklist meet first, and only periods in which a rule
+    can break go on, so the transactions are joined once, on card and time.
     """
-    t = tx.select("trans_id", "trans_date", "card_num")
+    periods = (holder_periods(cards, accounts, clients).join(_listed(blacklist), "passport_num", "left")
+               .where((F.col("passport_valid_to") < F.col("held_to")) | (F.col("listed_since") <= F.col("held_to"))
+                      | (F.col("account_valid_to") < F.col("held_to"))))
     at = F.col("trans_date")
-    card = cards.where(F.col("deleted_flg") == "N").select(
-        F.col("card_num").alias("c_card"), "account_num",
-        F.col("effective_from").alias("c_from"), F.col("effective_to").alias("c_to"))
-    acct = accounts.where(F.col("deleted_flg") == "N").select(
-        F.col("account_num").alias("a_account"), F.col("valid_to").alias("account_valid_to"),
-        F.col("client").alias("client_id"),
-        F.col("effective_from").alias("a_from"), F.col("effective_to").alias("a_to"))
-    cli = clients.where(F.col("deleted_flg") == "N").select(
-        F.col("client_id").alias("k_client"), "passport_num", "passport_valid_to", "phone",
-        full_name("first_name", "last_name", "patronymic").alias("fio"),
-        F.col("effective_from").alias("k_from"), F.col("effective_to").alias("k_to"))
-    listed = _listed(blacklist).withColumnRenamed("passport_num", "l_passport")
-    j = (t.join(card, (t["card_num"] == card["c_card"])
-                & (card["c_from"] <= at) & (at <= card["c_to"]))
-         .join(acct, (F.col("account_num") == acct["a_account"])
-               & (acct["a_from"] <= at) & (at <= acct["a_to"]))
-         .join(cli, (F.col("client_id") == cli["k_client"])
-               & (cli["k_from"] <= at) & (at <= cli["k_to"]))
-         .join(listed, (F.col("passport_num") == listed["l_passport"])
-               & (listed["listed_since"] <= at), "left"))
-    etype = event_type(F.col("passport_valid_to"), F.col("l_passport").isNotNull(),
-                       F.col("account_valid_to"), at, null_expiry)
-    return j.select("trans_id", "trans_date", "passport_num", "fio", "phone",
-                    etype.alias("event_type")).where(F.col("event_type").isNotNull())
+    judged = (tx.select("trans_id", "trans_date", "card_num").join(periods, "card_num")
+              .where((F.col("held_from") <= at) & (at <= F.col("held_to"))))
+    rule = event_type(F.col("passport_valid_to"), F.col("listed_since") <= at, F.col("account_valid_to"),
+                      at, null_expiry)
+    return judged.withColumn("event_type", rule).where(F.col("event_type").isNotNull())
+
+
+def holder_cases(transactions: DataFrame, flagged: DataFrame) -> DataFrame:
+    """One case per holder of flagged cards that have transactions: contact data, events and money.
+
+    A rule breaks for a card as a whole, so transactions are summed per card inside
+    each task before any shuffle; a card with a large share of all rows is no burden.
+    """
+    success = F.when(F.col("oper_result") == "SUCCESS", F.col("amt"))
+    per_card = transactions.groupBy("card_num").agg(
+        F.count(F.lit(1)).alias("events"), F.sum(success).alias("success_amt"),
+        F.min("trans_date").alias("first_dt"), F.max("trans_date").alias("last_dt"))
+
+    def events(of_type: int) -> Column:
+        return F.sum(F.when(F.col("event_type") == of_type, F.col("events")).otherwise(0))
+
+    return (flagged.join(per_card, "card_num").groupBy("client_id")
+            .agg(F.max(F.struct("passport_num", "fio", "phone")).alias("holder"),
+                 events(1).alias("passport_events"), events(2).alias("account_events"),
+                 F.count_distinct("card_num").alias("cards"),
+                 F.coalesce(F.sum("success_amt"), F.lit(0)).cast("decimal(28,2)").alias("success_amt"),
+                 F.min("first_dt").alias("first_event_dt"), F.max("last_dt").alias("last_event_dt"))
+            .select("client_id", F.col("holder.passport_num").alias("passport"), "holder.fio", "holder.phone",
+                    "passport_events", "account_events", "cards", "success_amt", "first_event_dt", "last_event_dt"))
 
 
 __all__ = ["PROFILE_COLUMNS", "ENRICHED_COLUMNS", "REPORT_COLUMNS", "card_profile", "enrich",
-           "unprofiled", "flagged_cards", "event_type", "fraud_report", "judge_with_flagged", "report_rows"]
+           "unprofiled", "holder_periods", "holder_cases", "judged_cards", "flagged_cards", "event_type", "fraud_report", "judge_with_flagged", "report_rows"]

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.daily import DailyRun
 from ledgerline.functions import ts_literal
-from ledgerline.operators import feeds, fraud
+from ledgerline.operators import card_patterns, feeds, fraud, snapshots
+from ledgerline.operators.scd2 import TERMINAL_SPEC
 from ledgerline.plans.history import RUN_TS
 from ledgerline.plans.sql_parts import PASSPORT_CHECKS_SQL, PROFILE_AT_RUN_SQL, TRANSACTION_FACT_SQL
+from ledgerline.plans.terminals import LATEST_TERMINAL_ROWS_SQL
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import Tables
 
@@ -113,6 +115,31 @@ def fraud_report_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.report_rows()
 
 
+def fraud_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One case per card holder with flagged transactions, for the fraud desk."""
+    i = _Inputs(spark, tables_dir)
+    return fraud.holder_cases(i.transactions, fraud.flagged_cards(i.profile(), i.blacklist, RUN_TS))
+
+
+def card_holder_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who held each card, on which account and passport, over its whole life."""
+    t = Tables(spark, tables_dir)
+    return fraud.holder_periods(t.card_history, t.account_history, t.client_history)
+
+
+def fraud_rules_extra(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspicious card use (types 3 and 4) on cards that break neither the passport nor the account rule."""
+    i = _Inputs(spark, tables_dir)
+    t = i.tables
+    transactions = feeds.transactions_fact(t.transaction_feed.unionByName(t.run_day_feed))
+    terminals = snapshots.latest_per_key(snapshots.snapshot_rows(t.terminal_feed, TERMINAL_SPEC), TERMINAL_SPEC)
+    found = card_patterns.suspicious_transactions(card_patterns.with_city(transactions, terminals))
+    sound = fraud.judged_cards(i.profile(), i.blacklist, RUN_TS).where(F.col("event_type").isNull()).drop("event_type")
+    return found.join(sound, "card_num").select(
+        "trans_id", F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone",
+        "event_type", ts_literal(RUN_TS).alias("report_dt"))
+
+
 # ----- DuckDB reference queries ---------------------------------------------
 
 def _base_sql(profile: str = PROFILE_AT_RUN_SQL, prefix: str = "") -> str:
@@ -151,11 +178,11 @@ WHERE account_valid_to < TIMESTAMP '2024-03-04 15:33:00'
 
 
 def report_sql(expired_passport: str, expired_account: str, where: str = "true",
-               base: str | None = None, at: str = "2024-03-04 15:33:00") -> str:
-    """Reference SQL of the report at ``at`` with the given rule tests."""
+               base: str | None = None, at: str = "2024-03-04 15:33:00", keep: str = "") -> str:
+    """Reference SQL of the report at ``at`` with the given rule tests; ``keep`` names further columns."""
     return (base or _BASE_SQL) + f"""
-SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '{at}' AS report_dt FROM (
-  SELECT e.trans_date AS event_dt, e.passport_num AS passport, e.fio, e.phone,
+SELECT {keep} event_dt, passport, fio, phone, event_type, TIMESTAMP '{at}' AS report_dt FROM (
+  SELECT e.*, e.trans_date AS event_dt, e.passport_num AS passport,
     CAST(CASE WHEN {expired_passport} OR b.passport_num IS NOT NULL THEN 1
               WHEN {expired_account} THEN 2 END AS INTEGER) AS event_type
   FROM enriched e LEFT JOIN blacklist b ON e.passport_num = b.passport_num
@@ -192,3 +219,41 @@ JOIN client_history k ON k.client_id = a.client AND k.deleted_flg = 'N'
   AND k.effective_from <= t.trans_date AND t.trans_date <= k.effective_to
 LEFT JOIN blacklist b ON b.passport_num = k.passport_num AND b.entry_dt <= t.trans_date
 WHERE k.passport_valid_to < t.trans_date OR b.passport_num IS NOT NULL OR a.valid_to < t.trans_date"""
+
+FRAUD_CASES_SQL = "WITH flagged AS (" + report_sql(
+    "e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00'", "e.account_valid_to < TIMESTAMP '2024-03-04 15:33:00'",
+    keep="client_id, card_num, trans_id,") + "), " + TRANSACTION_FACT_SQL + r"""
+SELECT client_id, max(passport), max(fio), max(phone), count(*) FILTER (event_type = 1),
+  count(*) FILTER (event_type = 2), count(DISTINCT f.card_num),
+  CAST(coalesce(sum(amt) FILTER (oper_result = 'SUCCESS'), 0) AS DECIMAL(28,2)), min(event_dt), max(event_dt)
+FROM flagged f JOIN tx_fact t ON f.trans_id = t.trans_id GROUP BY client_id"""
+
+CARD_HOLDER_PERIODS_SQL = r"""
+SELECT * FROM (
+  SELECT c.card_num, greatest(c.effective_from, a.effective_from, k.effective_from) AS held_from,
+    least(c.effective_to, a.effective_to, k.effective_to) AS held_to,
+    c.account_num, a.valid_to, k.client_id, k.passport_num, k.passport_valid_to, k.phone,
+    coalesce(k.first_name, '') || ' ' || coalesce(k.last_name, '') || ' ' || coalesce(k.patronymic, '') AS fio
+  FROM card_history c JOIN account_history a ON a.account_num = c.account_num AND a.deleted_flg = 'N'
+  JOIN client_history k ON k.client_id = a.client AND k.deleted_flg = 'N'
+  WHERE c.deleted_flg = 'N') WHERE held_from <= held_to"""
+
+# Every pair of a card's transactions is compared directly.
+SUSPICIOUS_TRANSACTIONS_SQL = _BASE_SQL.replace(
+    "FROM transaction_feed f", "FROM (FROM transaction_feed UNION ALL BY NAME FROM run_day_feed) f") + r""",
+latest AS (""" + LATEST_TERMINAL_ROWS_SQL + r"""),
+placed AS (SELECT t.*, l.terminal_city AS city FROM tx_fact t LEFT JOIN latest l ON l.terminal_id = t.terminal),
+travelling AS (SELECT DISTINCT t.trans_id FROM placed t JOIN placed o ON o.card_num = t.card_num AND o.city <> t.city
+  AND o.trans_date <= t.trans_date AND o.trans_date >= t.trans_date - INTERVAL 3600 SECOND),
+series AS (SELECT *, lag(oper_result, 1) OVER w AS r1, lag(oper_result, 2) OVER w AS r2, lag(oper_result, 3) OVER w AS r3,
+  lag(amt, 1) OVER w AS a1, lag(amt, 2) OVER w AS a2, lag(amt, 3) OVER w AS a3, lag(trans_date, 3) OVER w AS d3
+  FROM tx_fact WINDOW w AS (PARTITION BY card_num ORDER BY trans_date, trans_id)),
+probing AS (SELECT trans_id FROM series WHERE oper_result = 'SUCCESS' AND r1 = 'REJECT' AND r2 = 'REJECT' AND r3 = 'REJECT'
+  AND a3 > a2 AND a2 > a1 AND a1 > amt AND d3 >= trans_date - INTERVAL 1200 SECOND)
+SELECT e.trans_id, e.trans_date, e.passport_num, e.fio, e.phone,
+  CAST(CASE WHEN v.trans_id IS NOT NULL THEN 3 ELSE 4 END AS INTEGER), TIMESTAMP '2024-03-04 15:33:00'
+FROM enriched e LEFT JOIN travelling v ON v.trans_id = e.trans_id LEFT JOIN probing p ON p.trans_id = e.trans_id
+WHERE (v.trans_id IS NOT NULL OR p.trans_id IS NOT NULL) AND e.client_id IS NOT NULL
+  AND NOT coalesce(e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00', false)
+  AND NOT coalesce(e.account_valid_to < TIMESTAMP '2024-03-04 15:33:00', false)
+  AND NOT EXISTS (SELECT 1 FROM blacklist b WHERE b.passport_num = e.passport_num)"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.daily import DailyRun
 from ledgerline.functions import file_day
-from ledgerline.operators import snapshots
+from ledgerline.operators import feeds, snapshots, turnover
 from ledgerline.operators.scd2 import TERMINAL_SPEC
 from ledgerline.plans.history import RUN_TS
+from ledgerline.plans.sql_parts import TRANSACTION_FACT_SQL
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import Tables
 
@@ -59,6 +60,12 @@ def dim_terminals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.table("terminal_history")
 
 
+def daily_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnover and declined operations per day, city, terminal type and operation type."""
+    transactions = feeds.transactions_fact(Tables(spark, tables_dir).transaction_feed)
+    return turnover.daily_turnover(transactions, dim_terminals(spark, tables_dir))
+
+
 # ----- DuckDB reference queries ---------------------------------------------
 
 # Terminal feed rows by file day, blanks NULL, one row per (day, terminal): the greatest values.
@@ -120,3 +127,14 @@ SELECT terminal_id, terminal_type, terminal_city, terminal_address, effective_fr
   coalesce(lead(effective_from) OVER (PARTITION BY terminal_id ORDER BY effective_from) - INTERVAL 1 SECOND,
            TIMESTAMP '9999-12-31 00:00:00') AS effective_to, deleted_flg
 FROM v"""
+
+DAILY_TURNOVER_SQL = "WITH versions AS (" + TERMINAL_HISTORY_SQL + "), " + TRANSACTION_FACT_SQL + r""",
+firsts AS (SELECT terminal_id, min(effective_from) AS first_from FROM versions GROUP BY terminal_id),
+placed AS (
+  SELECT t.*, v.terminal_city, v.terminal_type FROM tx_fact t LEFT JOIN firsts f ON f.terminal_id = t.terminal
+  LEFT JOIN versions v ON v.terminal_id = t.terminal AND v.deleted_flg = 'N'
+    AND greatest(t.trans_date, f.first_from) BETWEEN v.effective_from AND v.effective_to)
+SELECT CAST(trans_date AS DATE), terminal_city, terminal_type, oper_type, count(*),
+  count(*) FILTER (oper_result = 'REJECT'),
+  CAST(coalesce(sum(amt) FILTER (oper_result = 'SUCCESS'), 0) AS DECIMAL(28,2))
+FROM placed GROUP BY ALL"""

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("transaction_feed", "terminal_feed", "passport_feed", "bank_clients", "bank_accounts",
+TABLES = ("transaction_feed", "run_day_feed", "terminal_feed", "passport_feed", "bank_clients", "bank_accounts",
           "bank_cards", "client_history", "account_history", "card_history", "load_marks")
 
 
