@@ -27,7 +27,7 @@ from ledgerline.warehouse import (
     BLACKLIST_SCHEMA, DEFAULT_ID_BUCKETS, INITIAL, REPORT_SCHEMA, TRANSACTIONS_SCHEMA, Warehouse, run_id,
 )
 
-__all__ = ["Warehouse", "DailyRun", "Feeds", "BankSources", "InitialState", "RunStopped", "run_daily",
+__all__ = ["Warehouse", "DailyRun", "Feeds", "BankSources", "Changes", "InitialState", "RunStopped", "run_daily",
            "append_new_transactions", "read_transactions", "land_snapshot", "write_report"]
 
 STEPS = ("transactions", "blacklist", "terminals", "clients", "accounts", "cards", "report", "marks")
@@ -50,16 +50,27 @@ class Feeds:
     passports: DataFrame | None = None
 
 
+@dataclass
+class Changes:
+    """An extract that brings a bank table's changed rows and the keys of all its rows.
+
+    Keys that ``live_keys`` lacks are deleted; None means that no key list came
+    and deletes nothing. Only its key column is read.
+    """
+    rows: DataFrame
+    live_keys: DataFrame | None = None
+
+
 @dataclass
 class BankSources:
-    """Full current content of the operational bank tables.
+    """Current content of the operational bank tables: each the full table, or its ``Changes``.
 
     None means that a table was not delivered and changes nothing; an empty
     table means that every row is gone.
     """
-    clients: DataFrame | None = None
-    accounts: DataFrame | None = None
-    cards: DataFrame | None = None
+    clients: DataFrame | Changes | None = None
+    accounts: DataFrame | Changes | None = None
+    cards: DataFrame | Changes | None = None
 
 
 @dataclass
@@ -190,14 +201,18 @@ class DailyRun:
                 self.mark_updates.append(_mark_row(self.spark, "DWH", "TERMINALS", last))
         self._done("terminals")
 
-    def _load_dimension(self, step: str, table: str, staged: DataFrame | None, spec: Scd2Spec,
-                        source: staging.SourceTable) -> None:
-        if staged is not None:
+    def _load_dimension(self, step: str, table: str, extract: DataFrame | Changes | None, stage, stage_keys,
+                        spec: Scd2Spec, source: staging.SourceTable) -> None:
+        if extract is not None:
+            rows = extract.rows if isinstance(extract, Changes) else extract
+            keys = extract.live_keys if isinstance(extract, Changes) else None
             # The history and the mark must see the same source rows, and a
             # database may change between two reads: stage the extract once.
-            staged = self.wh.write_version(staged, f"staging_{table}", self.rid)
+            staged = self.wh.write_version(stage(rows), f"staging_{table}", self.rid)
             since = self.mark(source.schema_name, source.mark_table)
-            merged = scd2.scd2_merge(self._state(table), staged, spec, self.run_ts, since=since)
+            merged = scd2.scd2_merge(self._state(table), staged, spec, self.run_ts, since=since,
+                                     full_snapshot=rows is extract or keys is not None,
+                                     live_keys=None if keys is None else stage_keys(keys))
             self._new_version(table, merged)
             delta = staging.changed_since(staged.where(F.col(spec.key).isNotNull()), since)
             self.mark_updates.append(staging.latest_change(delta, source.schema_name, source.mark_table))
@@ -205,14 +220,11 @@ class DailyRun:
 
     def load_bank(self, bank: BankSources | None) -> None:
         bank = bank or BankSources()
-        self._load_dimension("clients", "client_history",
-                             None if bank.clients is None else staging.stage_clients(bank.clients),
+        self._load_dimension("clients", "client_history", bank.clients, staging.stage_clients, staging.client_keys,
                              CLIENT_SPEC, staging.CLIENTS)
-        self._load_dimension("accounts", "account_history",
-                             None if bank.accounts is None else staging.stage_accounts(bank.accounts),
+        self._load_dimension("accounts", "account_history", bank.accounts, staging.stage_accounts, staging.account_keys,
                              ACCOUNT_SPEC, staging.ACCOUNTS)
-        self._load_dimension("cards", "card_history",
-                             None if bank.cards is None else staging.stage_cards(bank.cards),
+        self._load_dimension("cards", "card_history", bank.cards, staging.stage_cards, staging.card_keys,
                              CARD_SPEC, staging.CARDS)
 
     def report(self) -> None:

@@ -89,7 +89,8 @@ def empty_history(staged: DataFrame, spec: Scd2Spec) -> DataFrame:
 
 
 def plan_merge(history: DataFrame, staged: DataFrame, spec: Scd2Spec, run_ts: datetime,
-               since: datetime | None = None, full_snapshot: bool = True) -> DataFrame:
+               since: datetime | None = None, full_snapshot: bool = True,
+               live_keys: DataFrame | None = None) -> DataFrame:
     """Per key: its open version ``cur``, its latest change ``chg``, the ``action``
     the run takes and the ``start`` of the version it opens.
 
@@ -97,6 +98,8 @@ def plan_merge(history: DataFrame, staged: DataFrame, spec: Scd2Spec, run_ts: da
     ``change_ts`` after ``since`` (all rows when None) are changes. With
     ``full_snapshot`` the staged rows list every live key, so an open live
     version whose key is missing is deleted; without it nothing is deleted.
+    ``live_keys`` lists the live keys when ``staged`` has changed rows only; a key
+    that it lacks is deleted, and a change to such a key is ignored.
     Rows with a NULL key are ignored (the caller quarantines them).
     """
     key = spec.key
@@ -110,16 +113,20 @@ def plan_merge(history: DataFrame, staged: DataFrame, spec: Scd2Spec, run_ts: da
         key,
         F.lit(None).cast(cur_type).alias("cur"),
         F.when(is_change, chg).alias("chg"),
-        F.lit(True).alias("live"),
+        F.lit(live_keys is None).alias("live"),
     )
     chg_type = source_rows.schema["chg"].dataType
+    if live_keys is not None:
+        source_rows = source_rows.unionByName(
+            live_keys.where(F.col(key).isNotNull()).select(key, F.lit(True).alias("live")), allowMissingColumns=True)
     keyed = (open_rows.select(key, "cur", F.lit(None).cast(chg_type).alias("chg"),
                               F.lit(False).alias("live"))
              .unionByName(source_rows)
              .groupBy(key)
              .agg(F.sort_array(F.collect_list("cur"), asc=False).alias("opens"),
                   F.max("chg").alias("chg"), F.max("live").alias("live"))
-             .withColumn("cur", F.get("opens", F.lit(0))))
+             .withColumn("cur", F.get("opens", F.lit(0)))
+             .withColumn("chg", F.when(F.col("live"), F.col("chg"))))
 
     c, d = F.col("cur"), F.col("chg")
     has_cur, has_chg = c.isNotNull(), d.isNotNull()
@@ -172,7 +179,8 @@ def _emit(plan: DataFrame, spec: Scd2Spec, actions: tuple[str, ...] | None) -> D
 
 
 def scd2_merge(history: DataFrame, staged: DataFrame, spec: Scd2Spec, run_ts: datetime,
-               since: datetime | None = None, full_snapshot: bool = True) -> DataFrame:
+               since: datetime | None = None, full_snapshot: bool = True,
+               live_keys: DataFrame | None = None) -> DataFrame:
     """The whole history after applying ``staged`` at ``run_ts``.
 
     Per key and its open version: none and a change -> add [change_ts, OPEN] N;
@@ -182,7 +190,7 @@ def scd2_merge(history: DataFrame, staged: DataFrame, spec: Scd2Spec, run_ts: da
     r - 1 s and add a tombstone [r, OPEN] Y with the last values,
     r = greatest(run_ts, effective_from + 1 s); otherwise nothing.
     """
-    plan = plan_merge(history, staged, spec, run_ts, since, full_snapshot)
+    plan = plan_merge(history, staged, spec, run_ts, since, full_snapshot, live_keys)
     closed = history.where(~_is_open()).select(*spec.history_columns)
     return closed.unionByName(_emit(plan, spec, None))
 

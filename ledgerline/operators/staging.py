@@ -54,6 +54,21 @@ def stage_cards(cards: DataFrame) -> DataFrame:
     )
 
 
+def client_keys(clients: DataFrame) -> DataFrame:
+    """The staged keys of bank_clients rows."""
+    return clients.select("client_id")
+
+
+def account_keys(accounts: DataFrame) -> DataFrame:
+    """The staged keys of bank_accounts rows."""
+    return accounts.select(F.col("account").alias("account_num"))
+
+
+def card_keys(cards: DataFrame) -> DataFrame:
+    """The staged keys of bank_cards rows."""
+    return cards.select(blank_to_null(normalize_card("card_num")).alias("card_num"))
+
+
 @dataclass(frozen=True)
 class SourceTable:
     """One operational table, its key and the load mark that tracks it."""

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.daily import BankSources, Feeds, RunStopped, run_daily
-from ledgerline.functions import file_day
+from ledgerline.daily import BankSources, DailyRun, Feeds, RunStopped, read_transactions, run_daily
+from ledgerline.functions import file_day, ts_literal
+from ledgerline.operators import feeds, fraud
 from ledgerline.plans.fraud import _base_sql, report_sql
 from ledgerline.plans.history import (
     ACCOUNT_HISTORY_AFTER_RUN_SQL, CARD_HISTORY_AFTER_RUN_SQL, CLIENT_HISTORY_AFTER_RUN_SQL, RUN_TS,
 )
-from ledgerline.plans.sql_parts import profile_sql
+from ledgerline.plans.sql_parts import TRANSACTION_CHECKS_SQL, profile_sql
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import Tables
-from ledgerline.warehouse import REPORT_SCHEMA, Warehouse
+from ledgerline.warehouse import BLACKLIST_SCHEMA, REPORT_SCHEMA
 
 # Steps after which the restart job stops its first two attempts: once after the
 # histories are written but before their marks, once after the report but before its mark.
@@ -25,6 +27,9 @@ RESTART_STOPS = ("cards", "report")
 FIRST_FILE_DAY = date(2024, 3, 1)
 MULTI_DAY_RUNS = 3
 DAILY_RUN_TIME = time(15, 33, 0)
+# Per run: the last file day it sees and its time, on the day after.
+_RUNS = [(FIRST_FILE_DAY + timedelta(days=k), datetime.combine(FIRST_FILE_DAY + timedelta(days=k + 1), DAILY_RUN_TIME))
+         for k in range(MULTI_DAY_RUNS)]
 
 
 def _feeds(t: Tables, last_day: date | None = None) -> Feeds:
@@ -60,23 +65,49 @@ def daily_run_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily(spark, root, RUN_TS, _feeds(t), _bank(t), t.initial_state())
 
 
-def daily_run_multi_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three daily runs, each seeing the feed files delivered so far; all report rows.
+def _consecutive_runs(spark: SparkSession, tables_dir: str) -> tuple[DailyRun, dict[datetime, datetime | None]]:
+    """Make the daily runs one after another over the feed files delivered so far.
 
     Run k runs on file day k + 1 and reads the files of days 1..k. The bank
     tables are the last day's source, so only the last run applies them.
+    Returns a view of the warehouse after them, and per run time the report mark it started from.
     """
     t = Tables(spark, tables_dir)
     root = new_work_dir(spark, "warehouse")
-    for k in range(1, MULTI_DAY_RUNS + 1):
-        last_day = FIRST_FILE_DAY + timedelta(days=k - 1)
-        run_ts = datetime.combine(last_day + timedelta(days=1), DAILY_RUN_TIME)
-        bank = _bank(t) if k == MULTI_DAY_RUNS else None
+    marks = {}
+    for last_day, run_ts in _RUNS:
+        marks[run_ts] = DailyRun(spark, root, run_ts, t.initial_state()).mark("DWH", "REPORT")
+        bank = _bank(t) if run_ts == _RUNS[-1][1] else None
         run_daily(spark, root, run_ts, _feeds(t, last_day), bank, t.initial_state())
-    report = Warehouse(spark, root).read_append_only("fraud_report", REPORT_SCHEMA)
+    return DailyRun(spark, root, _RUNS[-1][1] + timedelta(seconds=1), t.initial_state()), marks
+
+
+def daily_run_multi_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three daily runs, each seeing the feed files delivered so far; all report rows."""
+    after, _ = _consecutive_runs(spark, tables_dir)
+    report = after.wh.read_append_only("fraud_report", REPORT_SCHEMA)
     return report if report is not None else spark.createDataFrame([], REPORT_SCHEMA)
 
 
+def fraud_report_missed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud that no daily report shows, as the transaction came after the report mark had passed it."""
+    after, marks = _consecutive_runs(spark, tables_dir)
+    day = file_day("file_name")
+    first_run = F.coalesce(*[F.when(day <= F.lit(last_day), ts_literal(run_ts)) for last_day, run_ts in _RUNS])
+    clean = feeds.clean_transactions(Tables(spark, tables_dir).transaction_feed)
+    read = clean.groupBy("trans_id").agg(F.min(first_run).alias("run_dt"))
+    passed = reduce(lambda a, b: a | b, [
+        (F.col("run_dt") == ts_literal(run_ts)) & (F.col("trans_date") <= ts_literal(mark))
+        for run_ts, mark in marks.items() if mark is not None], F.lit(False))
+    missed = read_transactions(after.wh).join(read, "trans_id").where(passed)
+    profile = fraud.card_profile(after.table("card_history"), after.table("account_history"),
+                                 after.table("client_history"), RUN_TS)
+    flagged = fraud.flagged_cards(profile, after.wh.read_append_only("blacklist", BLACKLIST_SCHEMA), RUN_TS)
+    return missed.join(flagged, "card_num").select(
+        "trans_id", "run_dt", F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"),
+        "fio", "phone", "event_type", ts_literal(RUN_TS).alias("report_dt"))
+
+
 # ----- DuckDB reference queries ---------------------------------------------
 
 _NEW_HISTORIES_SQL = (f"new_client_history AS ({CLIENT_HISTORY_AFTER_RUN_SQL}),\n"
@@ -107,23 +138,34 @@ def _run_report_sql(last_day: date, run_ts: datetime, mark: str, histories: tupl
                       f"e.trans_date > {mark}", base=base, at=at)
 
 
-def _multi_day_sql() -> str:
-    given = ("card_history", "account_history", "client_history")
-    updated = ("new_card_history", "new_account_history", "new_client_history")
+def _multi_day_parts() -> list[str]:
+    """The updated histories, then each run's report rows and the report mark after it."""
     parts = [_NEW_HISTORIES_SQL.rstrip().rstrip(","),
              "mark0 AS (SELECT coalesce(max(max_update_dt), TIMESTAMP '1800-01-01') AS m FROM load_marks "
              "WHERE schema_name = 'DWH' AND table_name = 'REPORT')"]
-    for k in range(1, MULTI_DAY_RUNS + 1):
-        last_day = FIRST_FILE_DAY + timedelta(days=k - 1)
-        run_ts = datetime.combine(last_day + timedelta(days=1), DAILY_RUN_TIME)
-        histories = updated if k == MULTI_DAY_RUNS else given
+    for k, (last_day, run_ts) in enumerate(_RUNS, start=1):
+        histories = _UPDATED if k == MULTI_DAY_RUNS else ("card_history", "account_history", "client_history")
         body = _run_report_sql(last_day, run_ts, f"(SELECT m FROM mark{k - 1})", histories)
         parts.append(f"run{k} AS ({body})")
         parts.append(f"mark{k} AS (SELECT greatest((SELECT m FROM mark{k - 1}), "
                      f"coalesce((SELECT max(event_dt) FROM run{k}), TIMESTAMP '1800-01-01')) AS m)")
-    union = " UNION ALL ".join(f"SELECT * FROM run{k}" for k in range(1, MULTI_DAY_RUNS + 1))
-    return "WITH " + ",\n".join(parts) + "\n" + union
+    return parts
+
 
+_UPDATED = ("new_card_history", "new_account_history", "new_client_history")
 
 # All report rows of three daily runs on consecutive days.
-MULTI_DAY_REPORT_SQL = _multi_day_sql()
+MULTI_DAY_REPORT_SQL = "WITH " + ",\n".join(_multi_day_parts()) + "\n" + " UNION ALL ".join(
+    f"SELECT * FROM run{k}" for k in range(1, MULTI_DAY_RUNS + 1))
+
+# Flagged transactions whose first file came when the report mark had already passed them.
+MISSED_FRAUD_SQL = "WITH " + ",\n".join(_multi_day_parts()) + ",\nflagged AS (" + report_sql(
+    "e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00'", "e.account_valid_to < TIMESTAMP '2024-03-04 15:33:00'",
+    base=_base_sql(profile_sql(*_UPDATED)), keep="trans_id,") + "),\n" + TRANSACTION_CHECKS_SQL + f""",
+runs AS ({" UNION ALL ".join(f"SELECT DATE '{last_day}' AS last_day, TIMESTAMP '{run_ts}' AS run_dt, m FROM mark{k}"
+                            for k, (last_day, run_ts) in enumerate(_RUNS))}),
+first_read AS (SELECT transaction_id AS trans_id, min(run_dt) AS run_dt
+  FROM (SELECT *, {_FILE_DAY_SQL} AS day FROM tx_checked WHERE reason IS NULL) JOIN runs ON day <= last_day GROUP BY 1)
+SELECT f.trans_id, r.run_dt, event_dt, passport, fio, phone, event_type, report_dt
+FROM flagged f JOIN first_read r ON r.trans_id = f.trans_id JOIN runs ON runs.run_dt = r.run_dt
+WHERE event_dt <= m"""

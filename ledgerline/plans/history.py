@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.daily import BankSources, DailyRun
+from ledgerline.daily import BankSources, Changes, DailyRun
 from ledgerline.operators import scd2, staging
 from ledgerline.operators.scd2 import ACCOUNT_SPEC, CARD_SPEC, CLIENT_SPEC
 from ledgerline.plans.cleaning import STAGED_CLIENTS_SQL
@@ -28,14 +28,17 @@ _SOURCES = (
 )
 
 
-def _delta(t: Tables, source: str, stage, mark_of: staging.SourceTable) -> DataFrame:
-    """Staged rows changed after the table's mark; the raw filter reaches the scan."""
-    mark = staging.read_mark(t.load_marks, mark_of.schema_name, mark_of.mark_table)
+def _changed_rows(t: Tables, source: str, mark: datetime | None) -> DataFrame:
+    """Source rows that may have changed after ``mark``; the filter reaches the scan."""
     raw = getattr(t, source)
     pushed = staging.pushable_change_filter(mark)
-    if pushed is not None:
-        raw = raw.where(pushed)
-    return staging.changed_since(stage(raw), mark)
+    return raw if pushed is None else raw.where(pushed)
+
+
+def _delta(t: Tables, source: str, stage, mark_of: staging.SourceTable) -> DataFrame:
+    """Staged rows changed after the table's mark."""
+    mark = staging.read_mark(t.load_marks, mark_of.schema_name, mark_of.mark_table)
+    return staging.changed_since(stage(_changed_rows(t, source, mark)), mark)
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,6 +147,29 @@ def dim_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def bank_changes_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update the three histories from changed rows and key lists; return every resulting version.
+
+    The scan of each bank table brings either the rows after its mark or its key column alone.
+    """
+    t = Tables(spark, tables_dir)
+    run = DailyRun(spark, new_work_dir(spark, "warehouse"), RUN_TS, t.initial_state())
+
+    def changes(source: str, key: str, mark_of: staging.SourceTable) -> Changes:
+        rows = _changed_rows(t, source, run.mark(mark_of.schema_name, mark_of.mark_table))
+        return Changes(rows, live_keys=getattr(t, source).select(key))
+
+    run.load_bank(BankSources(clients=changes("bank_clients", "client_id", staging.CLIENTS),
+                              accounts=changes("bank_accounts", "account", staging.ACCOUNTS),
+                              cards=changes("bank_cards", "card_num", staging.CARDS)))
+    run.finish()
+    return reduce(DataFrame.unionByName, [
+        run.table(table).select(F.lit(name).alias("table_name"), F.col(key).alias("source_key"),
+                                "effective_from", "effective_to", "deleted_flg")
+        for name, table, key in (("CLIENTS", "client_history", "client_id"),
+                                 ("ACCOUNTS", "account_history", "account_num"), ("CARDS", "card_history", "card_num"))])
+
+
 # ----- DuckDB reference queries ---------------------------------------------
 
 _OPEN_SQL = "TIMESTAMP '9999-12-31 00:00:00'"
@@ -285,3 +311,9 @@ UNION SELECT DISTINCT table_name, key, 'gap' FROM w WHERE next_from <> effective
 UNION SELECT table_name, key, 'open_count' FROM h GROUP BY table_name, key
   HAVING count(*) FILTER (WHERE effective_to = {_OPEN_SQL}) <> 1
 UNION SELECT DISTINCT table_name, key, 'bad_flag' FROM h WHERE deleted_flg IS NULL OR deleted_flg NOT IN ('N', 'Y')"""
+
+BANK_HISTORIES_AFTER_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}', {key}, effective_from, effective_to, deleted_flg FROM ({sql})"
+    for name, key, sql in (("CLIENTS", "client_id", CLIENT_HISTORY_AFTER_RUN_SQL),
+                           ("ACCOUNTS", "account_num", ACCOUNT_HISTORY_AFTER_RUN_SQL),
+                           ("CARDS", "card_num", CARD_HISTORY_AFTER_RUN_SQL)))

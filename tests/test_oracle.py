@@ -44,6 +44,10 @@ JOBS = [
     (fraud.fraud_report_event_time, fraud.FRAUD_REPORT_AT_EVENT_SQL),
     (fraud.fraud_report_null_never, fraud.FRAUD_REPORT_NULL_NEVER_SQL),
     (fraud.fraud_report_incremental, fraud.FRAUD_REPORT_AFTER_MARK_SQL),
+    (fraud.fraud_cases, fraud.FRAUD_CASES_SQL),
+    (fraud.card_holder_timeline, fraud.CARD_HOLDER_PERIODS_SQL),
+    (fraud.fraud_rules_extra, fraud.SUSPICIOUS_TRANSACTIONS_SQL),
+    (terminals.daily_turnover, terminals.DAILY_TURNOVER_SQL),
     (loads.transactions_load, loads.TRANSACTION_FACT_ROWS_SQL),
     (loads.blacklist_load, loads.BLACKLIST_ROWS_SQL),
     (loads.fact_append, loads.TRANSACTION_FACT_ROWS_SQL),
@@ -51,6 +55,8 @@ JOBS = [
     (loads.feed_routing, loads.ROUTED_FILES_SQL),
     (daily_runs.daily_run, daily_runs.DAILY_RUN_REPORT_SQL),
     (daily_runs.daily_run_multi_day, daily_runs.MULTI_DAY_REPORT_SQL),
+    (daily_runs.fraud_report_missed, daily_runs.MISSED_FRAUD_SQL),
+    (history.bank_changes_load, history.BANK_HISTORIES_AFTER_RUN_SQL),
 ]
 
 _DUCK = {}
