@@ -2,7 +2,7 @@
 
     python -m ledgerline --drop DIR --tables DIR --warehouse DIR --run-ts "2024-03-04 15:33:00"
 
-``--drop`` holds the day's files; ``--tables`` holds the bank tables
+``--drop`` holds the delivered files, of which a run reads those that no earlier run took; ``--tables`` holds the bank tables
 (bank_clients, bank_accounts, bank_cards) and the starting histories and
 load marks as ``<name>.parquet``; the warehouse is created on the first run.
 Prints the number of report rows the run appended.
@@ -13,16 +13,16 @@ from __future__ import annotations
 import argparse
 from datetime import datetime
 
-from ledgerline.daily import BankSources, run_daily
+from ledgerline.daily import BankSources
+from ledgerline.drop_runs import run_drop_folder
 from ledgerline.session import build_session
-from ledgerline.sources.drop_folder import read_drop_folder
 from ledgerline.sources.tables import Tables
 from ledgerline.warehouse import DEFAULT_ID_BUCKETS
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="ledgerline", description="Run the daily warehouse batch.")
-    p.add_argument("--drop", required=True, help="folder with the day's feed files")
+    p.add_argument("--drop", required=True, help="folder where the feed files are dropped")
     p.add_argument("--tables", required=True, help="folder with the bank tables and starting state")
     p.add_argument("--warehouse", required=True, help="warehouse folder")
     p.add_argument("--run-ts", required=True, help="run time, yyyy-MM-dd HH:mm:ss")
@@ -38,8 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     bank = None if args.no_bank else BankSources(clients=tables.bank_clients, accounts=tables.bank_accounts,
                                                  cards=tables.bank_cards)
     run_ts = datetime.strptime(args.run_ts, "%Y-%m-%d %H:%M:%S")
-    appended = run_daily(spark, args.warehouse, run_ts, read_drop_folder(spark, args.drop), bank,
-                         tables.initial_state(), id_buckets=args.id_buckets).count()
+    appended = run_drop_folder(spark, args.warehouse, args.drop, run_ts, bank, tables.initial_state(),
+                               id_buckets=args.id_buckets).count()
     print(f"report rows appended: {appended}")
     return appended
 

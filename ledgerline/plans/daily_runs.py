@@ -28,7 +28,7 @@ FIRST_FILE_DAY = date(2024, 3, 1)
 MULTI_DAY_RUNS = 3
 DAILY_RUN_TIME = time(15, 33, 0)
 # Per run: the last file day it sees and its time, on the day after.
-_RUNS = [(FIRST_FILE_DAY + timedelta(days=k), datetime.combine(FIRST_FILE_DAY + timedelta(days=k + 1), DAILY_RUN_TIME))
+RUN_DAYS = [(FIRST_FILE_DAY + timedelta(days=k), datetime.combine(FIRST_FILE_DAY + timedelta(days=k + 1), DAILY_RUN_TIME))
          for k in range(MULTI_DAY_RUNS)]
 
 
@@ -75,11 +75,11 @@ def _consecutive_runs(spark: SparkSession, tables_dir: str) -> tuple[DailyRun, d
     t = Tables(spark, tables_dir)
     root = new_work_dir(spark, "warehouse")
     marks = {}
-    for last_day, run_ts in _RUNS:
+    for last_day, run_ts in RUN_DAYS:
         marks[run_ts] = DailyRun(spark, root, run_ts, t.initial_state()).mark("DWH", "REPORT")
-        bank = _bank(t) if run_ts == _RUNS[-1][1] else None
+        bank = _bank(t) if run_ts == RUN_DAYS[-1][1] else None
         run_daily(spark, root, run_ts, _feeds(t, last_day), bank, t.initial_state())
-    return DailyRun(spark, root, _RUNS[-1][1] + timedelta(seconds=1), t.initial_state()), marks
+    return DailyRun(spark, root, RUN_DAYS[-1][1] + timedelta(seconds=1), t.initial_state()), marks
 
 
 def daily_run_multi_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def fraud_report_missed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud that no daily report shows, as the transaction came after the report mark had passed it."""
     after, marks = _consecutive_runs(spark, tables_dir)
     day = file_day("file_name")
-    first_run = F.coalesce(*[F.when(day <= F.lit(last_day), ts_literal(run_ts)) for last_day, run_ts in _RUNS])
+    first_run = F.coalesce(*[F.when(day <= F.lit(last_day), ts_literal(run_ts)) for last_day, run_ts in RUN_DAYS])
     clean = feeds.clean_transactions(Tables(spark, tables_dir).transaction_feed)
     read = clean.groupBy("trans_id").agg(F.min(first_run).alias("run_dt"))
     passed = reduce(lambda a, b: a | b, [
@@ -143,7 +143,7 @@ def _multi_day_parts() -> list[str]:
     parts = [_NEW_HISTORIES_SQL.rstrip().rstrip(","),
              "mark0 AS (SELECT coalesce(max(max_update_dt), TIMESTAMP '1800-01-01') AS m FROM load_marks "
              "WHERE schema_name = 'DWH' AND table_name = 'REPORT')"]
-    for k, (last_day, run_ts) in enumerate(_RUNS, start=1):
+    for k, (last_day, run_ts) in enumerate(RUN_DAYS, start=1):
         histories = _UPDATED if k == MULTI_DAY_RUNS else ("card_history", "account_history", "client_history")
         body = _run_report_sql(last_day, run_ts, f"(SELECT m FROM mark{k - 1})", histories)
         parts.append(f"run{k} AS ({body})")
@@ -163,7 +163,7 @@ MISSED_FRAUD_SQL = "WITH " + ",\n".join(_multi_day_parts()) + ",\nflagged AS ("
     "e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00'", "e.account_valid_to < TIMESTAMP '2024-03-04 15:33:00'",
     base=_base_sql(profile_sql(*_UPDATED)), keep="trans_id,") + "),\n" + TRANSACTION_CHECKS_SQL + f""",
 runs AS ({" UNION ALL ".join(f"SELECT DATE '{last_day}' AS last_day, TIMESTAMP '{run_ts}' AS run_dt, m FROM mark{k}"
-                            for k, (last_day, run_ts) in enumerate(_RUNS))}),
+                            for k, (last_day, run_ts) in enumerate(RUN_DAYS))}),
 first_read AS (SELECT transaction_id AS trans_id, min(run_dt) AS run_dt
   FROM (SELECT *, {_FILE_DAY_SQL} AS day FROM tx_checked WHERE reason IS NULL) JOIN runs ON day <= last_day GROUP BY 1)
 SELECT f.trans_id, r.run_dt, event_dt, passport, fio, phone, event_type, report_dt

@@ -32,12 +32,3 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """File names in ``folder`` (not its subfolders); file contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
     return files.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"))
-
-
-def files_of_feed(spark: SparkSession, folder: str, feed: str) -> list[str]:
-    """Full paths of the folder's files routed to ``feed``, in name order.
-
-    One entry per file, so the list stays small however large the files are.
-    """
-    routed = route_files(list_folder(spark, folder)).where(F.col("feed") == feed)
-    return [f"{folder.rstrip('/')}/{r['file_name']}" for r in routed.orderBy("file_name").collect()]

@@ -13,6 +13,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -133,7 +134,7 @@ def _decoder(sheet: str):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 name = path.rsplit("/", 1)[-1]
-                for num, texts, kinds in decode_sheet(bytes(content), sheet):
+                for num, texts, kinds in islice(decode_sheet(bytes(content), sheet), 1, None):
                     out.append((name, num, texts, kinds))
                     if len(out) >= CHUNK_ROWS:
                         yield pd.DataFrame(out, columns=columns)
@@ -143,16 +144,14 @@ def _decoder(sheet: str):
     return decode
 
 
-def read_sheet_rows(spark: SparkSession, path: str, sheet: str, glob: str = "*.xlsx") -> DataFrame:
-    """Every row of ``sheet`` in every workbook at ``path``: file_name, row_num, cells, kinds.
+def read_data_rows(spark: SparkSession, path: str | list[str], sheet: str, glob: str = "*.xlsx") -> DataFrame:
+    """The rows after the header row of ``sheet`` in every workbook at ``path``: file_name, row_num, cells, kinds.
 
-    The files are spread one per task before decoding (their count is a
+    The files are spread over as many tasks before decoding (their count is a
     listing, not data).
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-             .select("path", "content"))
-    n = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path").count()
-    return files.repartition(max(n, 1)).mapInPandas(_decoder(sheet), DECODED_SCHEMA)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    return files.repartition(max(files.select("path").count(), 1)).mapInPandas(_decoder(sheet), DECODED_SCHEMA)
 
 
 def cell(i: int) -> Column:
@@ -171,10 +170,3 @@ def serial_to_timestamp(text: Column, whole_day: bool) -> Column:
     if whole_day:
         return F.timestamp_add("DAY", F.floor(days).cast("int"), epoch)
     return F.timestamp_add("SECOND", F.round(days * 86400).cast("long"), epoch)
-
-
-def data_rows(rows: DataFrame) -> DataFrame:
-    """Rows after each sheet's header row (the first row present in the sheet)."""
-    first = rows.groupBy("file_name").agg(F.min("row_num").alias("header_row"))
-    # One row per workbook, so this side stays as small as the file listing.
-    return rows.join(F.broadcast(first), "file_name").where(F.col("row_num") > F.col("header_row"))

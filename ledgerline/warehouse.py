@@ -13,6 +13,7 @@ it is read, so each run writes new table versions into folders of its own:
   load_marks/run_id=R/            complete marks table written by run R
   fraud_report/report_dt=T/       report rows of the run at T
   terminal_landing/               the last landed terminal snapshot only
+  file_log/run_id=R/              drop-folder files that run R reads, with what each brings
   _runs/run_id=R/                 commit record: which version of each table is current
 
 A run reads the state named by the latest commit record before it, writes its
@@ -45,6 +46,8 @@ REPORT_SCHEMA = ("event_dt timestamp_ntz, passport string, fio string, phone str
                  "report_dt timestamp_ntz")
 TRANSACTION_REJECTS_SCHEMA = ("transaction_id string, transaction_date string, amount string, "
                               "card_num string, file_name string, reason string, run_id string")
+FILE_LOG_SCHEMA = ("run_dt timestamp_ntz, feed string, file_name string, rows_read long, rows_rejected long, "
+                   "rows_added long, run_id string")
 PASSPORT_REJECTS_SCHEMA = "entry_date string, passport string, file_name string, reason string, run_id string"
 
 
@@ -111,6 +114,11 @@ class Warehouse:
             return []
         return sorted(r["run_id"] for r in runs.select("run_id").distinct().collect())
 
+    def file_log(self) -> DataFrame:
+        """Files of every run, finished or not; no rows before the first run over a drop folder."""
+        log = self._read(self.path("file_log"), FILE_LOG_SCHEMA)
+        return self.spark.createDataFrame([], FILE_LOG_SCHEMA) if log is None else log
+
     # ----- table access ---------------------------------------------------
     def read_version(self, table: str, version: str) -> DataFrame:
         return self.spark.read.parquet(self.version_path(table, version))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from ledgerline.daily import BankSources, DailyRun, Feeds, InitialState, run_daily
+from ledgerline.daily import BankSources, Changes, DailyRun, Feeds, InitialState, run_daily
 from ledgerline.functions import parse_amount, parse_feed_timestamp, parse_passport_date
 from ledgerline.operators import scd2, snapshots, staging
 from ledgerline.operators.scd2 import ACCOUNT_SPEC, TERMINAL_SPEC
@@ -137,3 +137,22 @@ def test_each_run_replaces_only_its_own_rejects(spark, tmp_path):
         assert spark.read.parquet(f"{root}/passport_rejects").count() == 1
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", was)
+
+
+def test_changed_rows_delete_only_by_the_key_list(spark, tmp_path):
+    hist = spark.createDataFrame([(a, datetime(2030, 1, 1), "C1", datetime(2023, 1, 1), OPEN, "N")
+                                  for a in ("ACC1", "ACC2", "ACC3")], ACCOUNT_HISTORY_DDL)
+    initial = InitialState(empty(spark, CLIENT_HISTORY_DDL), hist, empty(spark, CARD_HISTORY_DDL), empty(spark, MARKS_DDL))
+    changed = spark.createDataFrame([("ACC1", datetime(2030, 1, 1), "C2", datetime(2023, 1, 1), datetime(2024, 3, 4, 9))],
+                                    ACCOUNTS_DDL)
+
+    def open_versions(name, keys):
+        run = DailyRun(spark, str(tmp_path / name), RUN, initial)
+        run.load_bank(BankSources(accounts=Changes(changed, keys)))
+        return sorted((r.account_num, r.client, r.deleted_flg)
+                      for r in run.table("account_history").where("effective_to > '9999-01-01'").collect())
+
+    assert open_versions("none", None) == [("ACC1", "C2", "N"), ("ACC2", "C1", "N"), ("ACC3", "C1", "N")]
+    keys = spark.createDataFrame([("ACC1",), ("ACC2",), (None,)], "account string")
+    assert open_versions("some", keys) == [("ACC1", "C2", "N"), ("ACC2", "C1", "N"), ("ACC3", "C1", "Y")]
+    assert open_versions("empty", keys.limit(0)) == [("ACC1", "C1", "Y"), ("ACC2", "C1", "Y"), ("ACC3", "C1", "Y")]
