@@ -46,6 +46,10 @@ def key_range_predicates(column: str, boundaries: list[str]) -> list[str]:
     return preds
 
 
+# Timestamps without a zone, as everywhere else in the warehouse.
+READ_OPTIONS = {"preferTimestampNTZ": "true"}
+
+
 def read_changed_rows(spark: SparkSession, url: str, table: str, mark: datetime | None,
                       key_column: str, boundaries: list[str], properties: dict[str, str] | None = None,
                       fetch_size: int = 10_000) -> DataFrame:
@@ -56,7 +60,7 @@ def read_changed_rows(spark: SparkSession, url: str, table: str, mark: datetime
     """
     changed = changed_since_sql(mark)
     predicates = [f"({p}) AND {changed}" for p in key_range_predicates(key_column, boundaries)]
-    props = {"fetchsize": str(fetch_size), **(properties or {})}
+    props = {**READ_OPTIONS, "fetchsize": str(fetch_size), **(properties or {})}
     return spark.read.jdbc(url, table, predicates=predicates, properties=props)
 
 
@@ -71,7 +75,7 @@ def read_changed_rows_numeric(spark: SparkSession, url: str, table: str, mark: d
     query = (f"(SELECT t.*, {numeric_key} AS ledgerline_split FROM {table} t "
              f"WHERE {changed_since_sql(mark)}) q")
     df = spark.read.jdbc(url, query, column="ledgerline_split", lowerBound=lower, upperBound=upper,
-                         numPartitions=partitions, properties=properties or {})
+                         numPartitions=partitions, properties={**READ_OPTIONS, **(properties or {})})
     return df.drop("ledgerline_split")
 
 
