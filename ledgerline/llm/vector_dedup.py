@@ -2,8 +2,8 @@
 
 Vectors of one label are dealt into shards, each with a graph of its own, and
 every shard's vectors query every shard of their label. A search starts with a
-narrow beam; some of its queries are also answered by comparing them with the whole
-shard, and the beam is widened until both agree. Queries that have more links than a beam
+narrow beam; some of its queries are also compared with the whole shard, and the beam
+is widened until it finds their links, or their nearest vector where they have none. Queries that have more links than a beam
 holds are answered in full, so no number of near copies is cut off.
 """
 
@@ -64,23 +64,43 @@ def _whole(queries: np.ndarray, units: np.ndarray, least: float) -> tuple[np.nda
             np.concatenate([v for _, v in found] or [np.zeros(0, np.int64)]))
 
 
-def links_between(queries: np.ndarray, units: np.ndarray, graph: vector_graph.Graph, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) of the pairs with a cosine of ``least`` or more, in double precision."""
+def _finds_all(graph: vector_graph.Graph, queries: np.ndarray, true: np.ndarray, least: float, beam: int) -> bool:
+    """Whether a beam finds what ``true``, the cosines of ``queries`` with every vector, says is there.
+
+    That is a query's links or, if it has none, its nearest vector. The two are judged apart, as the
+    many queries without a link would hide a lost one.
+    """
+    ids, sims = vector_graph.nearest(graph, queries, beam)
+    found = np.zeros(true.shape, dtype=bool)
+    query, place = np.nonzero(ids >= 0)
+    found[query, ids[query, place]] = True
+    found[((sims >= least - _SLACK) & (ids >= 0)).all(axis=1)] = True  # such a query is answered in full
+    links = true >= least
+    alone = ~links.any(axis=1)
+    nearest = true[alone] >= true[alone].max(axis=1, keepdims=True) - _SLACK
+    return all(not len(hits) or hits.mean() >= MIN_RECALL for hits in (found[links], (found[alone] & nearest).any(axis=1)))
+
+
+def links_between(queries: np.ndarray, units: np.ndarray, graph: vector_graph.Graph, least: float,
+                  same: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) of the pairs with a cosine of ``least`` or more, in double precision.
+
+    ``same`` says that the queries are the vectors themselves; that each finds itself then proves nothing.
+    """
     audit = np.random.default_rng(9).choice(len(queries), min(AUDITED, len(queries)), replace=False)
-    truth = _whole(queries[audit], units, least)
     beam, single = FIRST_BEAM, queries.astype(np.float32)
-    # The audit should weigh queries that have something to find beside themselves, so it counts links, not queries.
-    while beam < len(units):
-        ids, sims = vector_graph.nearest(graph, single, beam)
-        close = (sims >= least - _SLACK) & (ids >= 0)
-        full = close.all(axis=1)
-        hits = close[audit[truth[0]]] & (ids[audit[truth[0]]] == truth[1][:, None])
-        recall = (hits.any(axis=1) | full[audit[truth[0]]]).mean() if len(truth[0]) else 1.0
-        if recall >= MIN_RECALL:
-            break
-        beam *= 2
-    else:
+    if beam >= len(units):
         return _whole(queries, units, least)
+    true = queries[audit] @ units.T
+    if same:
+        true[np.arange(len(audit)), audit] = -np.inf
+    while not _finds_all(graph, single[audit], true, least, beam):
+        beam *= 2
+        if beam * graph.levels[0].shape[1] >= len(units):  # so wide a search looks at as many vectors as there are
+            return _whole(queries, units, least)
+    ids, sims = vector_graph.nearest(graph, single, beam)
+    close = (sims >= least - _SLACK) & (ids >= 0)
+    full = close.all(axis=1)
     close[full] = False
     query, place = np.nonzero(close)
     vector = ids[query, place]
@@ -114,7 +134,8 @@ def _linked(least: float):
         base, asking = shards[0], shards[-1]
         levels = [base[f"level{i}"] for i in range(sum(name.startswith("level") for name in base.files))]
         units, queries = _units(base["vectors"]), _units(asking["vectors"])
-        query, vector = links_between(queries, units, vector_graph.Graph(units.astype(np.float32), levels), least)
+        query, vector = links_between(queries, units, vector_graph.Graph(units.astype(np.float32), levels), least,
+                                      same=len(shards) == 1)
         if len(shards) == 1:
             # Both directions of a link may not have been found; either is enough.
             low, high = np.minimum(query, vector), np.maximum(query, vector)

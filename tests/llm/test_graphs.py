@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from ledgerline.llm import simhash, vector_dedup
@@ -63,3 +64,23 @@ def test_vector_links_within_and_across_shards(spark):
         links = np.array([found[i] for i in range(len(vectors))])
         assert (links <= close.sum(axis=1)).all()
         assert links.sum() >= 0.98 * close.sum()
+
+
+@pytest.mark.parametrize("options", [{}, {"same": True}], ids=["two shards", "one shard"])
+def test_rare_links_are_found_where_the_graph_leads_nowhere(monkeypatch, options):
+    rng = np.random.default_rng(6)
+    units = rng.normal(size=(2000, 16))
+    units[1000:1003] = units[:3]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    queries = units if options else np.r_[units[:3], -units[3:]]
+
+    def only_itself(graph, asked, beam):
+        ids, sims = np.full((len(asked), beam), -1), np.full((len(asked), beam), -np.inf)
+        if options:
+            ids[:, 0], sims[:, 0] = (asked @ units.T).argmax(axis=1), 1
+        return ids, sims
+
+    monkeypatch.setattr(vector_dedup.vector_graph, "nearest", only_itself)
+    graph = vector_dedup.vector_graph.Graph(units.astype(np.float32), [np.full((2000, 24), -1)])
+    found = set(zip(*(part.tolist() for part in vector_dedup.links_between(queries, units, graph, 0.999999, **options)), strict=True))
+    assert {(i, 1000 + i) for i in range(3)} <= found
