@@ -99,6 +99,17 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCK
     return pairs.unionByName(through).distinct()
 
 
+def _classes(rows: DataFrame, key: Column, max_bits: int) -> DataFrame:
+    """(bits, least, class) of every fingerprint in ``rows``: the least ``key`` of its rows, and the class it is in.
+
+    The fingerprints themselves are linked, so rows with a missing or repeated id group like any others.
+    """
+    distinct = rows.groupBy("bits").agg(F.min(key).alias("least"))
+    found = connected_components(close_pairs(distinct.select(F.col("bits").alias("node"), "bits"), max_bits))
+    return distinct.join(found.hint("merge"), F.col("bits") == F.col("node"), "left") \
+        .select("bits", "least", F.coalesce("component", "bits").alias("class"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, bits, component_id) of every row: the smallest id reachable through close fingerprints.
@@ -107,23 +118,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     rows = written(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("bits")),
                    "fingerprints")
-    distinct = rows.groupBy("bits").agg(F.min("id").alias("node"))
-    found = connected_components(close_pairs(distinct, max_bits))
-    classes = distinct.join(found.hint("merge"), "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(classes.hint("merge"), "bits").select(F.col("id").alias(id_col), "bits", "component_id")
+    classes = written(_classes(rows, F.col("id"), max_bits), "fingerprint-classes")
+    # Written first, so that the join can split a class of very many fingerprints.
+    smallest = written(classes.groupBy("class").agg(F.min("least").alias("component_id")), "smallest-ids")
+    found = classes.select("bits", "class").join(smallest.hint("merge"), "class")
+    return rows.join(found.hint("merge"), "bits").select(F.col("id").alias(id_col), "bits", "component_id")
 
 
 def first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The row with the smallest id of each near-duplicate class, columns unchanged.
+    """One row of each near-duplicate class, columns unchanged: the one with the smallest id, missing ids last.
 
-    Of rows that repeat that id, one stays. Only ids are shuffled to find the
-    classes; the rows themselves move once, by their id.
+    Among different texts with that id, a hash of the text decides; of equal ones, one stays.
+    Only ids and hashes are shuffled to find the classes; the rows themselves move once.
     """
-    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    firsts = found.filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("first")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    return rows.join(firsts.hint("merge"), F.col("id") == F.col("first"), "left_semi").dropDuplicates(["id"]).select("row.*")
+    digest = F.coalesce(F.md5(F.col(text_col).cast("binary")), F.lit(""))
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), digest.alias("digest"))
+    prints = written(docs.select(key.alias("key"), fingerprint(F.col(text_col), shingle_words).alias("bits")), "fingerprints")
+    firsts = _classes(prints, F.col("key"), max_bits).groupBy("class").agg(F.min("least").alias("first")) \
+        .select(F.col("first.id").alias("first"), F.col("first.digest").alias("first_digest")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), digest.alias("digest"))
+    same = F.col("id").eqNullSafe(F.col("first")) & (F.col("digest") == F.col("first_digest"))
+    return rows.join(firsts.hint("merge"), same, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,17 @@ def test_close_fingerprints_are_joined_with_and_without_crowded_blocks(spark):
         assert {r.node: r.component for r in found} == _smallest(linked, edges)
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    # Made-up texts: "a" to "d" are unlike each other, and some rows have no id or share one.
+    texts = {name: " ".join(f"{name}{i * i}" for i in range(30)) for name in "abcd"}
+    rows = [(None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, "c"), (3, "d"), (None, "d"), (None, "a")]
+    docs = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id long, text string")
+    kept = [(r.doc_id, r.text[0]) for r in simhash.first_of_each(docs).collect()]
+    assert sorted(kept, key=str) == [(1, "c"), (1, "d"), (None, "a"), (None, "b")]
+    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(None, None), (None, 1), (1, 1), (2, 1), (3, 1)}
+
+
 def test_vector_links_within_and_across_shards(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
