@@ -30,9 +30,6 @@ FOLDED = str.maketrans(_LOOK_ALIKE[0] + _DIGITS[0], _LOOK_ALIKE[1] + _DIGITS[1])
 
 MIN_TERM_DOCS = 3
 MIN_LOG_ODDS = 1.5
-#: Terms and excusing phrases kept at most, the strongest first. Both bound the automaton on every executor.
-MAX_TERMS = 20_000
-MAX_PHRASES = 20_000
 #: Labelled documents that the two weights of the score are fitted on, as counts and lengths.
 CALIBRATION_ROWS = 50_000
 SLICE_BYTES = 16 << 20
@@ -110,9 +107,9 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     odds = F.log((F.col("bad") + 0.5) / (totals[0] + 1)) - F.log((F.col("fine") + 0.5) / (totals[1] + 1))
     # One standard error is taken off, so a rare word needs clearer evidence than a frequent one.
     sure = odds - F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("fine") + 0.5))
-    strongest = (words.filter((F.length("word") > 2) & (F.col("bad") >= MIN_TERM_DOCS)).withColumn("weight", sure)
-                 .filter(F.col("weight") >= MIN_LOG_ODDS).orderBy(F.desc("weight"), "word").limit(MAX_TERMS))
-    return {r["word"]: r["weight"] for r in strongest.select("word", "weight").collect()}
+    clear = (words.filter((F.length("word") > 2) & (F.col("bad") >= MIN_TERM_DOCS)).withColumn("weight", sure)
+             .filter(F.col("weight") >= MIN_LOG_ODDS))
+    return {r["word"]: r["weight"] for r in clear.select("word", "weight").collect()}
 
 
 def _hits(text: Column, terms: dict[str, float]) -> Column:
@@ -135,7 +132,7 @@ def _excused(hits: DataFrame) -> frozenset[str]:
         "toxic", F.explode(F.array("m.before", "m.after")).alias("phrase")).filter("phrase like '% %'")
     counts = each.groupBy("phrase").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("fine"))
     kept = counts.filter((F.col("fine") >= MIN_TERM_DOCS) & (F.col("fine") >= 3 * F.col("bad")))
-    return frozenset(r["phrase"] for r in kept.orderBy(F.desc("fine"), "phrase").limit(MAX_PHRASES).collect())
+    return frozenset(r["phrase"] for r in kept.select("phrase").collect())
 
 
 def _measures(weight: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -189,10 +186,24 @@ def score(text: Column, model: ToxicityModel) -> Column:
     return toxic(text)
 
 
+def labelled_once(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of every distinct labelled text; where its copies are labelled differently, most of them decide.
+
+    Copies would make chance words of one toxic text look like evidence from many.
+    """
+    docs = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("digest"))
+    known = docs.select("doc_id", "digest").join(labels.filter(F.col("toxic").isin(0, 1)), "doc_id")
+    one = written(known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")),
+                  "labelled-texts")
+    same = ["doc_id", "digest"]
+    # Learning reads the texts several times; they are shuffled only once.
+    return written(docs.join(one.hint("merge"), same).dropDuplicates(same).select("text", "toxic"), "learned-texts")
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
     known = labels.filter(~hash_split("doc_id", 5, 0)).select("doc_id", "toxic")
-    model = learn(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = learn(labelled_once(docs, known))
     found = docs.select("doc_id", hash_split("doc_id", 5, 0).alias("held_out"), score(F.col("text"), model).alias("score"))
     return found.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))

@@ -80,6 +80,23 @@ def test_disguised_terms_are_found_and_excused_phrases_are_not(spark):
     assert [r.score >= 0.5 for r in sorted(rows)] == [True, True, False, False, False, False]
 
 
+def test_every_clear_term_and_phrase_is_kept(spark):
+    letters = str.maketrans("0123456789", "abcdfghjkm")
+    words = " ".join(f"q{i}q".translate(letters) for i in range(20_500))
+    rows = [(f"{words} {i}", 1) for i in range(4)] + [(f"plain text {i}", 0) for i in range(100)]
+    assert len(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))) == 20_500
+    match = "named_struct('term', 'x', 'before', concat('w', i, ' x'), 'after', 'x')"
+    hits = spark.range(3).selectExpr("0 AS toxic", f"named_struct('found', transform(sequence(1, 20500), i -> {match})) AS hit")
+    assert len(toxicity._excused(hits)) == 20_500
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    docs = _docs(spark, ["copied", "copied", "copied", "other", None])
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0), (3, 0), (4, 1)], "doc_id long, toxic int")
+    found = toxicity.labelled_once(docs.union(docs), labels).collect()
+    assert sorted(tuple(r) for r in found) == [("copied", 1), ("other", 0)]
+
+
 def test_lengths_fit_the_budget_as_well_as_any_choice():
     for counts, budget in product(({3: 2, 5: 3, 11: 1}, {4: 5}, {0: 3, 7: 2}), range(0, 32)):
         sizes = [size for size, n in counts.items() for _ in range(n)]
