@@ -66,6 +66,17 @@ def byte_slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes) - start
 
 
+def word_runs(text: bytes, run_bytes: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of a text in UTF-8, in runs of about ``run_bytes``, so that a very long text is never held as one list."""
+    start = 0
+    while start < len(text):
+        end = start + run_bytes
+        while end < len(text) and text[end] not in b" \t\n\v\f\r":
+            end += 1
+        yield text[start:end].split()  # on bytes, ASCII white space alone
+        start = end
+
+
 def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all strings of an array without nulls, and where each starts and ends among them."""
     if not len(texts):
