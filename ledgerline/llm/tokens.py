@@ -97,7 +97,7 @@ def encode(words: pa.ListArray, definition: str) -> pa.ListArray:
 
 
 @lru_cache(maxsize=2)
-def _pieces(definition: str) -> pa.Array:
+def pieces_of(definition: str) -> pa.Array:
     """The bytes that each token id stands for."""
     # Byte-level tokenizers spell printable bytes as themselves and the others, in order, from U+0100.
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -111,7 +111,7 @@ def _pieces(definition: str) -> pa.Array:
 
 def decode(ids: pa.ListArray, definition: str) -> pa.Array:
     """The text of each list of ids; bytes that are no valid UTF-8 become replacement characters."""
-    pieces = _pieces(definition).take(pc.list_flatten(ids))
+    pieces = pieces_of(definition).take(pc.list_flatten(ids))
     ends = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(ids), 0)))]
     bounds = np.frombuffer(pieces.buffers()[1], dtype=np.int32)[pieces.offset:][ends] if len(pieces) else ends * 0
     joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int32)),
