@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def sample_per_label(rows: DataFrame, id_col: str, label_col: str, per_label: in
 
 def byte_slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     """(start, length) of consecutive runs of ``texts`` of at most ``most_bytes``, or of a single longer text."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     start, total = 0, 0
     for i, size in enumerate(sizes.tolist()):
         if i > start and total + size > most_bytes:

@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ def _put_back(shard: pa.Table, pieces: pa.Table) -> pa.Table:
     terms = pa.chunked_array([piece.values for _, piece in sorted(
         (bucket.as_py(), terms) for bucket, terms in zip(pieces["bucket"], pieces["terms"], strict=True))], pa.int64())
     codes = shard["codes"].chunk(0)
-    ends = np.r_[0, np.cumsum(np.asarray(pa.compute.list_value_length(codes)))]
+    ends = np.r_[0, np.cumsum(np.asarray(pc.list_value_length(codes)))]
     found = terms.take(codes.flatten()).combine_chunks()
     return pa.table({"shard": shard["shard"], "row": shard["row"], "terms": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found),
                      "counts": shard["counts"]})
