@@ -26,7 +26,7 @@ BUCKETS = 1 << 17
 MAX_NGRAM = 4
 LEXICON_MIN_COUNT = 3
 #: Bytes of text whose words are held as arrays at once.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 #: Labelled documents per language that the model is fitted on.
 TRAINING_DOCS = 300
 PREDICTION = "lang string, score double"

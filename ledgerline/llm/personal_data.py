@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import byte_slices, read
+from ledgerline.llm.corpus import byte_slices, read, written
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents whose finds the field is learned from, and windows taken from them.
@@ -313,7 +313,7 @@ def fit_on(docs: DataFrame, text_col: str = "text", documents: int = SAMPLE_DOCU
     order = F.xxhash64(text_col)
     chosen = docs.filter(F.col(text_col).isNotNull() & (F.pmod(order, F.lit(1_000_000)) < share * 1_000_000)).select(F.col(text_col).alias("text"))
     rows = chosen.mapInArrow(stretches, "kind int, stretch string, found array<int>").distinct()
-    rows = rows.withColumn("order", F.xxhash64("stretch"))
+    rows = written(rows.withColumn("order", F.xxhash64("stretch")), "personal-data-sample")
     each = windows // (len(KINDS) + 1)
     taken = [row for kind in range(len(KINDS) + 1) for row in rows.filter(F.col("kind") == kind).orderBy("order").limit(each).collect()]
     if not any(row.found for row in taken):
@@ -321,6 +321,10 @@ def fit_on(docs: DataFrame, text_col: str = "text", documents: int = SAMPLE_DOCU
     return learn([(row.stretch, list(zip(row.found[::3], row.found[1::3], row.found[2::3], strict=True))) for row in taken])
 
 
+def _is(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts of the fixed patterns, a digest of them, and all spans."""
     docs = read(spark, tables_dir, "documents")
@@ -331,5 +335,5 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
-        "doc_id", *(F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        "doc_id", *(F.size(F.filter(base, _is(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -40,7 +40,7 @@ from ledgerline.llm.corpus import byte_slices, read, written
 
 PIECE_BPE = "piece_bpe_32k.model"
 #: Bytes of text in one run; a longer text is a run of its own.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 4 << 20
 #: Parts of the first vocabulary. A task holds the compressed blocks of one part, so raise this for very large corpora.
 PARTS = 256
 #: Bits of a pair's key that each token id takes.

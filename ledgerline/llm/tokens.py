@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,8 @@ from tokenizers import Tokenizer
 from ledgerline.llm.corpus import read
 
 BYTE_BPE = "byte_bpe_50k.json"
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 20
+ENCODED_AT_ONCE = 1 << 14
 
 # White space as Unicode defines it, spelled out because \s alone is ASCII here.
 _BLANK = r"\s\x{85}\p{Z}"
@@ -75,12 +77,11 @@ def _tokenizer(definition: str) -> Tokenizer:
 def _ids_of_words(words: pa.Array, definition: str) -> pa.ListArray:
     """Token ids of each word of ``words``, encoding each distinct one once."""
     coded = words.dictionary_encode()
-    encoded = _tokenizer(definition).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    ids = [one.ids for one in encoded]
-    offsets = np.zeros(len(ids) + 1, dtype=np.int32)
-    np.cumsum([len(one) for one in ids], out=offsets[1:])
-    flat = np.fromiter((i for one in ids for i in one), dtype=np.int32, count=int(offsets[-1]))
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)).take(coded.indices)
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for start in range(0, len(coded.dictionary), ENCODED_AT_ONCE):  # the library's own results take far more memory than the ids
+        encoded = _tokenizer(definition).encode_batch_fast(coded.dictionary.slice(start, ENCODED_AT_ONCE).to_pylist(), add_special_tokens=False)
+        parts.append(pa.array([one.ids for one in encoded], pa.list_(pa.int32())))
+    return pa.concat_arrays(parts).take(coded.indices)
 
 
 def encode(words: pa.ListArray, definition: str) -> pa.ListArray:
@@ -139,15 +140,30 @@ def text_of(ids: Column, definition: str) -> Column:
     return text(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 in hex of the ids as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        flat = np.ascontiguousarray(np.asarray(pc.list_flatten(lists)), dtype="<u4")
-        ends = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))]
-        return pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)],
-                        type=pa.string())
-    return digest(ids)
+def _digests(ids: pa.ListArray, definition: str) -> Iterator[dict[str, object]]:
+    """Number of tokens and digests of the ids and of the text they decode to, for each list of ids."""
+    flat = np.ascontiguousarray(np.asarray(pc.list_flatten(ids)), dtype="<u4")
+    ends = np.r_[0, np.cumsum(np.asarray(pc.list_value_length(ids)))]
+    for start, end, text in zip(ends[:-1], ends[1:], decode(ids, definition), strict=True):
+        yield {"n_tokens": end - start, "ids_sha256": hashlib.sha256(flat[start:end]).hexdigest(),
+               "decoded_sha256": hashlib.sha256(text.as_buffer()).hexdigest()}
+
+
+def round_trip(text: Column, definition: str) -> Column:
+    """Encode a text column and decode it again: a struct of n_tokens, ids_sha256 and decoded_sha256.
+
+    The ids are hashed as little-endian unsigned 32-bit integers and the decoded text in UTF-8. A null text is an empty one.
+    """
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def trip(words: pa.Array) -> pa.Array:
+        ends = np.r_[0, np.cumsum(np.asarray(pc.list_value_length(words)))]
+        found, start = [], 0
+        while start < len(words):  # as many texts at once as hold WORDS_AT_ONCE words, or a longer one alone
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + WORDS_AT_ONCE, side="right")) - 1)
+            found += _digests(encode(words.slice(start, stop - start), definition), definition)
+            start = stop
+        return pa.array(found, pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
+    return trip.asNondeterministic()(words_of(text, definition))
 
 
 def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,6 +174,5 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
 def document_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of both show what came out."""
     definition = load_definition(tokenizer_path())
-    encoded = encode_documents(read(spark, tables_dir, "documents"), definition)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(text_of(F.col("ids"), definition), 256).alias("decoded_sha256"))
+    docs = read(spark, tables_dir, "documents")
+    return docs.select("doc_id", round_trip(F.col("text"), definition).alias("found")).select("doc_id", "found.*")

@@ -6,7 +6,8 @@ import pytest
 
 import corpus_pipeline
 from ledgerline.llm import (
-    language_id, license_scan, mixing, quality_model, quality_rules, simhash, token_counts, tokens, toxicity, vector_dedup,
+    language_id, license_scan, mixing, personal_data, quality_model, quality_rules, simhash, token_counts, tokenizer_alignment,
+    tokens, toxicity, vector_dedup,
 )
 
 # Extra columns carry names that the operators use themselves.
@@ -14,7 +15,8 @@ DOCUMENTS = ("doc_id long, text string, lang string, source string, n_chars long
              "id long, words string, found string, score double, node long")
 JOBS = [license_scan.document_licences, language_id.document_languages, token_counts.document_token_counts,
         toxicity.document_toxicity, mixing.document_mix, quality_model.document_ratings, tokens.document_round_trips,
-        simhash.document_near_duplicates, quality_rules.document_quality]
+        simhash.document_near_duplicates, quality_rules.document_quality,
+        personal_data.document_personal_data, tokenizer_alignment.document_alignments]
 
 
 def _document(number, text, lang="en", source="a"):

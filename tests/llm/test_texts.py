@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from itertools import product
 
@@ -117,3 +118,15 @@ def test_agreeing_heuristics_decide_against_a_lone_one():
     good, bad = 2 * sum(digits), 2 * sum(digits) - digits[2] - digits[6]
     found = quality_model.estimate({good: 900, bad: 100})
     assert found[good] > 0.9 and found[bad] < 0.1
+
+
+def test_a_round_trip_gives_the_library_s_ids_and_the_text_back(spark):
+    texts = ["It's  a test\n\n 42x", "", None, "naïve 👍🏽", "many words " * 500, "a<|endoftext|> b"]
+    definition = tokens.load_definition(tokens.tokenizer_path())
+    library = Tokenizer.from_str(definition)
+    rows = _docs(spark, texts).select("doc_id", tokens.round_trip(F.col("text"), definition).alias("found"))
+    for number, found in rows.collect():
+        ids = library.encode(texts[number] or "", add_special_tokens=False).ids
+        assert found.n_tokens == len(ids)
+        assert found.ids_sha256 == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
+        assert found.decoded_sha256 == hashlib.sha256((texts[number] or "").encode()).hexdigest()
