@@ -127,8 +127,9 @@ def flagged_cards(profile: DataFrame, blacklist: DataFrame, run_ts: datetime,
     return judged_cards(profile, blacklist, run_ts, null_expiry).where(F.col("event_type").isNotNull())
 
 
-def _report_rows(df: DataFrame, run_ts: datetime) -> DataFrame:
+def _report_rows(df: DataFrame, run_ts: datetime, *keep: str) -> DataFrame:
     return df.select(
+        *keep,
         F.col("trans_date").alias("event_dt"),
         F.col("passport_num").alias("passport"),
         "fio", "phone", "event_type",
@@ -164,9 +165,9 @@ def judge_with_flagged(transactions: DataFrame, flagged: DataFrame) -> DataFrame
     return transactions.select("trans_id", "trans_date", "card_num").join(flagged, "card_num")
 
 
-def report_rows(judged: DataFrame, run_ts: datetime) -> DataFrame:
-    """Report columns of judged transactions, stamped with ``run_ts``."""
-    return _report_rows(judged, run_ts)
+def report_rows(judged: DataFrame, run_ts: datetime, *keep: str) -> DataFrame:
+    """Report columns of judged transactions, stamped with ``run_ts``, after the columns named in ``keep``."""
+    return _report_rows(judged, run_ts, *keep)
 
 
 def _judge_at_event(tx: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.daily import DailyRun
-from ledgerline.functions import ts_literal
-from ledgerline.operators import card_patterns, feeds, fraud, snapshots
-from ledgerline.operators.scd2 import TERMINAL_SPEC
-from ledgerline.plans.history import RUN_TS
-from ledgerline.plans.sql_parts import PASSPORT_CHECKS_SQL, PROFILE_AT_RUN_SQL, TRANSACTION_FACT_SQL
+from ledgerline.daily import BankSources, DailyRun
+from ledgerline.functions import file_day, ts_literal
+from ledgerline.operators import (
+    card_patterns, compromise, corrections, feeds, fraud, near_numbers, recent_use, rings, snapshots,
+)
+from ledgerline.operators.scd2 import TERMINAL_SPEC, current
+from ledgerline.plans.history import (
+    ACCOUNT_HISTORY_AFTER_RUN_SQL, CARD_HISTORY_AFTER_RUN_SQL, CLIENT_HISTORY_AFTER_RUN_SQL, RUN_TS,
+)
+from ledgerline.plans.sql_parts import PASSPORT_CHECKS_SQL, PROFILE_AT_RUN_SQL, TRANSACTION_FACT_SQL, profile_sql
 from ledgerline.plans.terminals import LATEST_TERMINAL_ROWS_SQL
-from ledgerline.session import new_work_dir
+from ledgerline.session import new_work_dir, stored
 from ledgerline.sources.tables import Tables
 
+# The daily run whose report is corrected.
+EARLIER_RUN_TS = datetime(2024, 3, 3, 15, 33, 0)
+
 
 class _Inputs:
     """Clean transactions, blacklist and histories of one tables folder."""
@@ -127,17 +136,80 @@ def card_holder_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.holder_periods(t.card_history, t.account_history, t.client_history)
 
 
+def all_transactions(t: Tables) -> DataFrame:
+    """The transaction fact over the earlier files and those of the run day."""
+    return feeds.transactions_fact(t.transaction_feed.unionByName(t.run_day_feed))
+
+
+def latest_terminals(t: Tables) -> DataFrame:
+    """Each terminal's row from the latest snapshot that lists it."""
+    return snapshots.latest_per_key(snapshots.snapshot_rows(t.terminal_feed, TERMINAL_SPEC), TERMINAL_SPEC)
+
+
+def sound_profiles(i: _Inputs) -> DataFrame:
+    """Profiles of the cards that break neither the passport nor the account rule."""
+    return fraud.judged_cards(i.profile(), i.blacklist, RUN_TS).where(F.col("event_type").isNull()).drop("event_type")
+
+
+def _suspicious_use(i: _Inputs, transactions: DataFrame) -> DataFrame:
+    """Suspicious transactions on sound cards, with the card's profile."""
+    found = card_patterns.suspicious_transactions(card_patterns.with_city(transactions, latest_terminals(i.tables)))
+    return found.join(sound_profiles(i), "card_num")
+
+
 def fraud_rules_extra(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suspicious card use (types 3 and 4) on cards that break neither the passport nor the account rule."""
     i = _Inputs(spark, tables_dir)
-    t = i.tables
-    transactions = feeds.transactions_fact(t.transaction_feed.unionByName(t.run_day_feed))
-    terminals = snapshots.latest_per_key(snapshots.snapshot_rows(t.terminal_feed, TERMINAL_SPEC), TERMINAL_SPEC)
-    found = card_patterns.suspicious_transactions(card_patterns.with_city(transactions, terminals))
-    sound = fraud.judged_cards(i.profile(), i.blacklist, RUN_TS).where(F.col("event_type").isNull()).drop("event_type")
-    return found.join(sound, "card_num").select(
-        "trans_id", F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone",
-        "event_type", ts_literal(RUN_TS).alias("report_dt"))
+    found = _suspicious_use(i, all_transactions(i.tables))
+    return fraud.report_rows(found, RUN_TS, "trans_id")
+
+
+def compromised_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminals that the cards flagged on the run day used unusually often in the days before."""
+    i = _Inputs(spark, tables_dir)
+    transactions = stored(all_transactions(i.tables), "transactions")
+    midnight = ts_literal(datetime.combine(RUN_TS, time()))
+    flagged = _suspicious_use(i, transactions).where((F.col("trans_date") >= midnight) & (F.to_date("trans_date") == F.to_date(midnight)))
+    return compromise.compromised_terminals(transactions.where(F.col("trans_date") < midnight), flagged)
+
+
+def blacklist_near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live clients whose passport number is one writing slip away from a listed one, with its listing date."""
+    i = _Inputs(spark, tables_dir)
+    clients = current(i.clients).select("client_id", "passport_num")
+    listed = i.blacklist.select(F.col("passport_num").alias("listed_passport"), "entry_dt")
+    pairs = near_numbers.near_numbers(clients, listed, "passport_num", "listed_passport")
+    return (pairs.join(listed, "listed_passport").join(clients, "passport_num")
+            .select("client_id", "passport_num", "listed_passport", "entry_dt"))
+
+
+def holder_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rings of clients that share a phone, passport or account, directly or through others."""
+    t = Tables(spark, tables_dir)
+    return rings.holder_rings(t.client_history, t.account_history)
+
+
+def card_recent_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with its card's use in the hour, day and 30 days before."""
+    return recent_use.recent_use(all_transactions(Tables(spark, tables_dir)))
+
+
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows to withdraw from the report of the day before, and rows to add, by what the bank knows now."""
+    t = Tables(spark, tables_dir)
+
+    def delivered(feed: DataFrame) -> DataFrame:
+        return feed.where(file_day("file_name") < F.to_date(ts_literal(EARLIER_RUN_TS)))
+
+    run = DailyRun(spark, new_work_dir(spark, "warehouse"), RUN_TS, t.initial_state())
+    run.load_bank(BankSources(t.bank_clients, t.bank_accounts, t.bank_cards))
+    run.finish()
+    before = fraud.flagged_cards(fraud.card_profile(t.card_history, t.account_history, t.client_history, EARLIER_RUN_TS),
+                                 feeds.blacklist_entries(delivered(t.passport_feed)), EARLIER_RUN_TS)
+    now = fraud.flagged_cards(fraud.card_profile(*(run.table(f"{name}_history") for name in ("card", "account", "client")), RUN_TS),
+                              feeds.blacklist_entries(t.passport_feed), RUN_TS)
+    changes = corrections.changed_verdicts(before, now, EARLIER_RUN_TS, RUN_TS)
+    return corrections.corrections(feeds.transactions_fact(delivered(t.transaction_feed)), changes)
 
 
 # ----- DuckDB reference queries ---------------------------------------------
@@ -238,9 +310,11 @@ SELECT * FROM (
   JOIN client_history k ON k.client_id = a.client AND k.deleted_flg = 'N'
   WHERE c.deleted_flg = 'N') WHERE held_from <= held_to"""
 
+_ALL_FILES_SQL = "FROM (FROM transaction_feed UNION ALL BY NAME FROM run_day_feed) f"
+_ALL_TRANSACTIONS_SQL = TRANSACTION_FACT_SQL.replace("FROM transaction_feed f", _ALL_FILES_SQL)
+
 # Every pair of a card's transactions is compared directly.
-SUSPICIOUS_TRANSACTIONS_SQL = _BASE_SQL.replace(
-    "FROM transaction_feed f", "FROM (FROM transaction_feed UNION ALL BY NAME FROM run_day_feed) f") + r""",
+SUSPICIOUS_TRANSACTIONS_SQL = _BASE_SQL.replace("FROM transaction_feed f", _ALL_FILES_SQL) + r""",
 latest AS (""" + LATEST_TERMINAL_ROWS_SQL + r"""),
 placed AS (SELECT t.*, l.terminal_city AS city FROM tx_fact t LEFT JOIN latest l ON l.terminal_id = t.terminal),
 travelling AS (SELECT DISTINCT t.trans_id FROM placed t JOIN placed o ON o.card_num = t.card_num AND o.city <> t.city
@@ -257,3 +331,57 @@ WHERE (v.trans_id IS NOT NULL OR p.trans_id IS NOT NULL) AND e.client_id IS NOT
   AND NOT coalesce(e.passport_valid_to < TIMESTAMP '2024-03-04 15:33:00', false)
   AND NOT coalesce(e.account_valid_to < TIMESTAMP '2024-03-04 15:33:00', false)
   AND NOT EXISTS (SELECT 1 FROM blacklist b WHERE b.passport_num = e.passport_num)"""
+
+
+# Every live client's number is compared with every listed one.
+NEAR_BLACKLIST_SQL = "WITH " + PASSPORT_CHECKS_SQL + r"""
+SELECT c.client_id, c.passport_num, b.passport_num AS listed_passport, b.entry_dt FROM client_history c
+JOIN blacklist b ON damerau_levenshtein(c.passport_num, b.passport_num) = 1
+WHERE c.deleted_flg = 'N' AND c.effective_to = TIMESTAMP '9999-12-31' AND trim(c.passport_num) <> ''"""
+
+COMPROMISED_TERMINALS_SQL = "WITH events AS (" + SUSPICIOUS_TRANSACTIONS_SQL + "), " + _ALL_TRANSACTIONS_SQL + r""",
+flagged AS (SELECT DISTINCT t.card_num FROM tx_fact t JOIN events e ON e.trans_id = t.trans_id WHERE CAST(t.trans_date AS DATE) = DATE '2024-03-04'),
+used AS (SELECT DISTINCT terminal, card_num, card_num IN (FROM flagged) AS is_flagged FROM tx_fact
+  WHERE terminal IS NOT NULL AND trans_date < TIMESTAMP '2024-03-04'),
+overall AS (SELECT count(DISTINCT card_num) AS n, count(DISTINCT card_num) FILTER (is_flagged) AS k FROM used),
+counted AS (SELECT terminal, count(*) AS n, count(*) FILTER (is_flagged) AS k FROM used GROUP BY terminal)
+SELECT terminal, c.n, c.k, CASE WHEN o.k = 0 THEN NULL WHEN c.k = 0 THEN 0 ELSE
+  (c.k / c.n + 3.8416 / (2 * c.n) - 1.96 * sqrt(c.k / c.n * (1 - c.k / c.n) / c.n + 3.8416 / (4.0 * c.n * c.n)))
+  / (1 + 3.8416 / c.n) / (o.k / o.n) END FROM counted c, overall o"""
+
+HOLDER_RINGS_SQL = r"""WITH RECURSIVE shared AS (
+  SELECT client_id, 'phone' AS kind, phone AS value FROM client_history
+  UNION SELECT client_id, 'passport', passport_num FROM client_history
+  UNION SELECT client, 'account', account_num FROM account_history WHERE client IN (SELECT client_id FROM client_history)),
+links AS (SELECT DISTINCT a.client_id AS a, b.client_id AS b FROM shared a JOIN shared b ON a.kind = b.kind AND a.value = b.value
+  WHERE a.client_id <> b.client_id AND trim(a.value) <> ''),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b)
+SELECT a, min(b), count(*) FROM reached GROUP BY a"""
+
+
+def _use_sql(name: str, seconds: int) -> str:
+    span = (f"OVER (PARTITION BY card_num ORDER BY trans_date RANGE BETWEEN INTERVAL {seconds} SECOND PRECEDING "
+            "AND INTERVAL 1 SECOND PRECEDING)")
+    return f"count(*) {span} AS ops_{name}, CAST(coalesce(sum(amt) {span}, 0) AS DECIMAL(28,2)) AS amt_{name}"
+
+
+CARD_USE_SQL = "WITH " + _ALL_TRANSACTIONS_SQL + " SELECT trans_id, card_num, trans_date, " + ", ".join(
+    _use_sql(name, seconds) for name, seconds in recent_use.SPANS.items()) + " FROM tx_fact"
+
+
+def _verdicts_sql(passports: str, profile: str, at: str) -> str:
+    """The report at ``at`` over the files delivered before the earlier run."""
+    delivered = "(FROM {0} WHERE strptime(regexp_extract(file_name, '_([0-9]{{8}})_', 1), '%d%m%Y') <= DATE '2024-03-02') f".format
+    base = "WITH " + TRANSACTION_FACT_SQL.replace("transaction_feed f", delivered("transaction_feed")) + "," \
+        + PASSPORT_CHECKS_SQL.replace("passport_feed f", delivered("passport_feed") if passports == "delivered" else "passport_feed f") \
+        + "," + profile + _ENRICHED_SQL
+    return report_sql(f"e.passport_valid_to < TIMESTAMP '{at}'", f"e.account_valid_to < TIMESTAMP '{at}'", base=base, at=at, keep="trans_id,")
+
+
+REPORT_CORRECTIONS_SQL = "WITH old AS (" + _verdicts_sql("delivered", profile_sql(at="2024-03-03 15:33:00"), "2024-03-03 15:33:00") \
+    + "), new AS (" + _verdicts_sql("all", profile_sql(
+        f"({CARD_HISTORY_AFTER_RUN_SQL})", f"({ACCOUNT_HISTORY_AFTER_RUN_SQL})", f"({CLIENT_HISTORY_AFTER_RUN_SQL})"), "2024-03-04 15:33:00") + r"""),
+same AS (SELECT o.trans_id FROM old o JOIN new n ON n.trans_id = o.trans_id AND n.passport IS NOT DISTINCT FROM o.passport
+  AND n.fio IS NOT DISTINCT FROM o.fio AND n.phone IS NOT DISTINCT FROM o.phone AND n.event_type = o.event_type)
+SELECT trans_id, 'WITHDRAWN', event_dt, passport, fio, phone, event_type, report_dt FROM old WHERE trans_id NOT IN (FROM same)
+UNION ALL SELECT trans_id, 'ADDED', event_dt, passport, fio, phone, event_type, report_dt FROM new WHERE trans_id NOT IN (FROM same)"""

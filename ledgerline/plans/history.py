@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.daily import BankSources, Changes, DailyRun
-from ledgerline.operators import scd2, staging
-from ledgerline.operators.scd2 import ACCOUNT_SPEC, CARD_SPEC, CLIENT_SPEC
+from ledgerline.operators import reconcile, scd2, staging
+from ledgerline.operators.scd2 import ACCOUNT_SPEC, CARD_SPEC, CLIENT_SPEC, Scd2Spec
 from ledgerline.plans.cleaning import STAGED_CLIENTS_SQL
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import Tables
@@ -170,6 +170,18 @@ def bank_changes_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  ("ACCOUNTS", "account_history", "account_num"), ("CARDS", "card_history", "card_num"))])
 
 
+def bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every difference between the histories after the daily run and the full bank tables."""
+    t = Tables(spark, tables_dir)
+    run = DailyRun(spark, new_work_dir(spark, "warehouse"), RUN_TS, t.initial_state())
+    run.load_bank(BankSources(t.bank_clients, t.bank_accounts, t.bank_cards))
+    run.finish()
+    return reduce(DataFrame.unionByName, [
+        reconcile.differences(run.table(table), stage(getattr(t, source)), spec, mark.table_name)
+        for (source, stage, mark, _), table, spec in zip(
+            _SOURCES, ("client_history", "account_history", "card_history"), (CLIENT_SPEC, ACCOUNT_SPEC, CARD_SPEC), strict=True)])
+
+
 # ----- DuckDB reference queries ---------------------------------------------
 
 _OPEN_SQL = "TIMESTAMP '9999-12-31 00:00:00'"
@@ -317,3 +329,23 @@ BANK_HISTORIES_AFTER_RUN_SQL = " UNION ALL ".join(
     for name, key, sql in (("CLIENTS", "client_id", CLIENT_HISTORY_AFTER_RUN_SQL),
                            ("ACCOUNTS", "account_num", ACCOUNT_HISTORY_AFTER_RUN_SQL),
                            ("CARDS", "card_num", CARD_HISTORY_AFTER_RUN_SQL)))
+
+
+def _differences_sql(name: str, history: str, staged: str, spec: Scd2Spec) -> str:
+    """Rows of one table: keys on one side only, then each column of the keys on both sides."""
+    key, text = spec.key, lambda side, c: f"CAST({side}.{c} AS VARCHAR)"
+    live = f"(SELECT * FROM ({history}) WHERE deleted_flg = 'N' AND effective_to = {_OPEN_SQL})"
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ("change_ts", *spec.columns))
+    bank = (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn FROM ({staged})) "
+            f"WHERE rn = 1 AND {key} IS NOT NULL)")
+    parts = [f"SELECT '{name}', coalesce(h.{key}, s.{key}), 'key', h.{key}, s.{key} FROM {live} h FULL JOIN {bank} s ON h.{key} = s.{key} "
+             f"WHERE h.{key} IS NULL OR s.{key} IS NULL"]
+    parts += [f"SELECT '{name}', h.{key}, '{c}', {text('h', c)}, {text('s', c)} FROM {live} h JOIN {bank} s ON h.{key} = s.{key} "
+              f"WHERE h.{c} IS DISTINCT FROM s.{c}" for c in spec.columns]
+    return " UNION ALL ".join(parts)
+
+
+BANK_DIFFERENCES_SQL = " UNION ALL ".join([
+    _differences_sql("CLIENTS", CLIENT_HISTORY_AFTER_RUN_SQL, STAGED_CLIENTS_SQL, CLIENT_SPEC),
+    _differences_sql("ACCOUNTS", ACCOUNT_HISTORY_AFTER_RUN_SQL, STAGED_ACCOUNTS_SQL, ACCOUNT_SPEC),
+    _differences_sql("CARDS", CARD_HISTORY_AFTER_RUN_SQL, STAGED_CARDS_SQL, CARD_SPEC)])

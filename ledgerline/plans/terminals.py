@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.daily import DailyRun
 from ledgerline.functions import file_day
-from ledgerline.operators import feeds, snapshots, turnover
+from ledgerline.operators import card_reach, feeds, snapshots, turnover
 from ledgerline.operators.scd2 import TERMINAL_SPEC
 from ledgerline.plans.history import RUN_TS
 from ledgerline.plans.sql_parts import TRANSACTION_FACT_SQL
-from ledgerline.session import new_work_dir
+from ledgerline.session import new_work_dir, stored
 from ledgerline.sources.tables import Tables
 
 
@@ -66,6 +66,13 @@ def daily_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return turnover.daily_turnover(transactions, dim_terminals(spark, tables_dir))
 
 
+def city_card_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different cards used per city over the last day, week and 30 days, answered from stored daily summaries."""
+    transactions = feeds.transactions_fact(Tables(spark, tables_dir).transaction_feed)
+    summaries = card_reach.daily_summaries(turnover.placed(transactions, dim_terminals(spark, tables_dir)))
+    return card_reach.reach(stored(summaries, "city-cards"))
+
+
 # ----- DuckDB reference queries ---------------------------------------------
 
 # Terminal feed rows by file day, blanks NULL, one row per (day, terminal): the greatest values.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. Time is TIMESTAMP_NTZ throughout and the session
 # zone is pinned so that no conversion ever depends on the machine's zone.
@@ -63,6 +63,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/ledgerline/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps never repeat the work before it."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the shared folder; return that folder."""
     folder = shared_dir(spark)

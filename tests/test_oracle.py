@@ -47,6 +47,12 @@ JOBS = [
     (fraud.fraud_cases, fraud.FRAUD_CASES_SQL),
     (fraud.card_holder_timeline, fraud.CARD_HOLDER_PERIODS_SQL),
     (fraud.fraud_rules_extra, fraud.SUSPICIOUS_TRANSACTIONS_SQL),
+    (fraud.compromised_terminals, fraud.COMPROMISED_TERMINALS_SQL),
+    (fraud.blacklist_near_matches, fraud.NEAR_BLACKLIST_SQL),
+    (fraud.holder_rings, fraud.HOLDER_RINGS_SQL),
+    (fraud.card_recent_use, fraud.CARD_USE_SQL),
+    (fraud.report_corrections, fraud.REPORT_CORRECTIONS_SQL),
+    (history.bank_reconciliation, history.BANK_DIFFERENCES_SQL),
     (terminals.daily_turnover, terminals.DAILY_TURNOVER_SQL),
     (loads.transactions_load, loads.TRANSACTION_FACT_ROWS_SQL),
     (loads.blacklist_load, loads.BLACKLIST_ROWS_SQL),
