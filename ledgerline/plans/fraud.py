@@ -25,7 +25,7 @@ from ledgerline.sources.tables import Tables
 EARLIER_RUN_TS = datetime(2024, 3, 3, 15, 33, 0)
 
 
-class _Inputs:
+class Inputs:
     """Clean transactions, blacklist and histories of one tables folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -44,23 +44,23 @@ class _Inputs:
 
 def card_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card-holder profile of every card live at the run time."""
-    return _Inputs(spark, tables_dir).profile()
+    return Inputs(spark, tables_dir).profile()
 
 
 def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean transaction with its card's live profile (NULLs for unknown cards)."""
-    return _Inputs(spark, tables_dir).enriched()
+    return Inputs(spark, tables_dir).enriched()
 
 
 def unknown_card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean transactions whose card has no live profile at the run time."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     return fraud.unprofiled(i.transactions, i.profile())
 
 
 def fraud_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose holder's passport is blacklisted, with its first listing date."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     # Cards meet the list first, so the transactions are shuffled once, on their card.
     listed = i.profile().join(i.blacklist, "passport_num")
     return (i.transactions.join(listed, "card_num")
@@ -73,13 +73,13 @@ def _expired_passport(enriched: DataFrame) -> DataFrame:
 
 def fraud_expired_passport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose holder's passport had expired by the run time."""
-    return _expired_passport(_Inputs(spark, tables_dir).enriched()).select(
+    return _expired_passport(Inputs(spark, tables_dir).enriched()).select(
         "trans_id", "trans_date", "passport_num", "passport_valid_to")
 
 
 def fraud_expired_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions on an expired account whose passport is neither expired nor listed."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     run = ts_literal(RUN_TS)
     # All tests depend on the card alone, so they run before the transactions join.
     cards = i.profile().join(i.blacklist.select("passport_num"), "passport_num", "left_anti")
@@ -91,20 +91,20 @@ def fraud_expired_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud report over all transactions, judged at the run time."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     return fraud.fraud_report(i.transactions, i.cards, i.accounts, i.clients, i.blacklist, RUN_TS)
 
 
 def fraud_report_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud report judging each transaction at its own time."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     return fraud.fraud_report(i.transactions, i.cards, i.accounts, i.clients, i.blacklist, RUN_TS,
                               evaluate_at="event")
 
 
 def fraud_report_null_never(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud report where a missing expiry never counts as expired."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     return fraud.fraud_report(i.transactions, i.cards, i.accounts, i.clients, i.blacklist, RUN_TS,
                               null_expiry="never")
 
@@ -126,7 +126,7 @@ def fraud_report_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One case per card holder with flagged transactions, for the fraud desk."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     return fraud.holder_cases(i.transactions, fraud.flagged_cards(i.profile(), i.blacklist, RUN_TS))
 
 
@@ -146,12 +146,12 @@ def latest_terminals(t: Tables) -> DataFrame:
     return snapshots.latest_per_key(snapshots.snapshot_rows(t.terminal_feed, TERMINAL_SPEC), TERMINAL_SPEC)
 
 
-def sound_profiles(i: _Inputs) -> DataFrame:
+def sound_profiles(i: Inputs) -> DataFrame:
     """Profiles of the cards that break neither the passport nor the account rule."""
     return fraud.judged_cards(i.profile(), i.blacklist, RUN_TS).where(F.col("event_type").isNull()).drop("event_type")
 
 
-def _suspicious_use(i: _Inputs, transactions: DataFrame) -> DataFrame:
+def _suspicious_use(i: Inputs, transactions: DataFrame) -> DataFrame:
     """Suspicious transactions on sound cards, with the card's profile."""
     found = card_patterns.suspicious_transactions(card_patterns.with_city(transactions, latest_terminals(i.tables)))
     return found.join(sound_profiles(i), "card_num")
@@ -159,14 +159,14 @@ def _suspicious_use(i: _Inputs, transactions: DataFrame) -> DataFrame:
 
 def fraud_rules_extra(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suspicious card use (types 3 and 4) on cards that break neither the passport nor the account rule."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     found = _suspicious_use(i, all_transactions(i.tables))
     return fraud.report_rows(found, RUN_TS, "trans_id")
 
 
 def compromised_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terminals that the cards flagged on the run day used unusually often in the days before."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     transactions = stored(all_transactions(i.tables), "transactions")
     midnight = ts_literal(datetime.combine(RUN_TS, time()))
     flagged = _suspicious_use(i, transactions).where((F.col("trans_date") >= midnight) & (F.to_date("trans_date") == F.to_date(midnight)))
@@ -175,7 +175,7 @@ def compromised_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blacklist_near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live clients whose passport number is one writing slip away from a listed one, with its listing date."""
-    i = _Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir)
     clients = current(i.clients).select("client_id", "passport_num")
     listed = i.blacklist.select(F.col("passport_num").alias("listed_passport"), "entry_dt")
     pairs = near_numbers.near_numbers(clients, listed, "passport_num", "listed_passport")

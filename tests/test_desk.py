@@ -53,7 +53,7 @@ def test_long_chains_and_widely_shared_values_make_one_ring_each(spark):
 
 def test_use_in_a_span_includes_its_start_and_not_the_same_second(spark):
     start, rng = datetime(2024, 2, 1, 23, 59, 58), random.Random(7)
-    rows = [(str(i), f"c{i % 2}", start + timedelta(seconds=rng.choice([0, 1, 3599, 3600, 3601, 86400, 86401, 2592000, 90000])), i - 5) for i in range(60)]
+    rows = [(str(i), f"c{i % 2}", start + timedelta(seconds=rng.choice([0, 1, 3599, 3600, 3601, 86400, 86401, 2592000, 90000])), Decimal(i - 5)) for i in range(60)]
     table = spark.createDataFrame(rows, "trans_id string, card_num string, trans_date timestamp_ntz, amt decimal(18,2)")
     for r in recent_use.recent_use(table).collect():
         for name, seconds in recent_use.SPANS.items():
