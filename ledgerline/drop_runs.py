@@ -3,6 +3,7 @@
 A run first writes down the files it is going to read and what each brings, then
 runs the batch. The files count as taken once the run has committed. A run that
 stopped part way is started again with the same run time, and reads the same files.
+Every row of a taken file is stored, or stands in a rejects table with the reason.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.daily import BankSources, Feeds, InitialState, run_daily
-from ledgerline.functions import is_blank, ts_literal
-from ledgerline.operators import feeds as feed_ops
+from ledgerline.daily import BankSources, DailyRun, Feeds, InitialState, run_daily
+from ledgerline.functions import ts_literal
+from ledgerline.operators import feeds as feed_ops, snapshots
+from ledgerline.operators.scd2 import TERMINAL_SPEC
 from ledgerline.sources.drop_folder import read_drop_folder, routed_files
 from ledgerline.warehouse import BLACKLIST_SCHEMA, DEFAULT_ID_BUCKETS, Warehouse, run_id
 
@@ -41,7 +43,7 @@ def _added(valid: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
     return first.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_added"))
 
 
-def _file_counts(wh: Warehouse, feeds: Feeds) -> DataFrame:
+def _file_counts(wh: Warehouse, feeds: Feeds, terminal_rejects: DataFrame | None) -> DataFrame:
     """file_name, rows_read, rows_rejected and rows_added of every file that has rows."""
     counts = [wh.spark.createDataFrame([], "file_name string, rows_read long, rows_rejected long, rows_added long")]
     if feeds.transactions is not None:
@@ -56,7 +58,10 @@ def _file_counts(wh: Warehouse, feeds: Feeds) -> DataFrame:
                        "passport_num", None if listed is None else listed.select("passport_num"))
         counts.append(_row_counts(checked, F.col("reason").isNotNull()).join(added, "file_name", "left"))
     if feeds.terminals is not None:
-        counts.append(_row_counts(feeds.terminals, is_blank("terminal_id")))
+        rows = feeds.terminals.select("file_name", F.lit(False).alias("rejected"))
+        rejects = terminal_rejects.select("file_name", F.lit(True).alias("rejected"))
+        counts.append(rows.unionByName(rejects).groupBy("file_name").agg(
+            F.count(F.when(~F.col("rejected"), 1)).alias("rows_read"), F.count(F.when(F.col("rejected"), 1)).alias("rows_rejected")))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
 
 
@@ -75,7 +80,11 @@ def run_drop_folder(spark: SparkSession, root: str, folder: str, run_ts: datetim
     if files and not logged:
         listing = spark.createDataFrame(sorted(files.items()), "file_name string, feed string")
         has_keys = F.col("feed") != "terminals"
-        log = listing.join(_file_counts(wh, feeds), "file_name", "left").select(
+        rejects = None
+        if feeds.terminals is not None:
+            done_until = DailyRun(spark, root, run_ts, initial, id_buckets=id_buckets).mark("DWH", "TERMINALS")
+            rejects = wh.write_version(snapshots.rejected_rows(feeds.terminals, TERMINAL_SPEC, done_until), "terminal_rejects", rid)
+        log = listing.join(_file_counts(wh, feeds, rejects), "file_name", "left").select(
             ts_literal(run_ts).alias("run_dt"), "feed", "file_name",
             *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_read", "rows_rejected")],
             F.when(has_keys, F.coalesce("rows_added", F.lit(0))).alias("rows_added"))

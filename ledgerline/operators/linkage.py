@@ -81,7 +81,7 @@ def estimate(counts: Mapping[tuple[int, ...], int], strangers: Mapping[str, Mapp
     """
     everyone = max(total * (total - 1) / 2, 1)
     same = {name: {EQUAL: 0.9, CLOSE: 0.05, DIFFERENT: 0.05} for name in FIELDS}
-    share = min(0.1 * total / everyone, 0.5)
+    share = min(0.1 * max(total, 1) / everyone, 0.5)
     for _ in range(ROUNDS):
         weights = {name: {level: log(same[name][level] / strangers[name][level]) for level in same[name]} | {UNKNOWN: 0.0} for name in FIELDS}
         prior = log(share / (1 - share))

@@ -10,13 +10,13 @@ many days costs one shuffle instead of one merge per day.
 
 from __future__ import annotations
 
-from datetime import time
+from datetime import datetime, time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import blank_to_null, file_day, ts_literal
+from ledgerline.functions import blank_to_null, file_day, is_blank, ts_literal
 from ledgerline.operators.scd2 import CHANGED, DELETED, NEW, RETURNED, Scd2Spec, one_second
 from ledgerline.schemas import OPEN
 
@@ -30,6 +30,17 @@ def batch_time(day: Column, at: time = DEFAULT_BATCH_TIME) -> Column:
                                 F.lit(at.hour), F.lit(at.minute), F.lit(at.second))
 
 
+def rejected_rows(feed: DataFrame, spec: Scd2Spec, done_until: datetime | None) -> DataFrame:
+    """Feed rows that no history takes, unchanged, with the reason: no key, no day in the file's name, or a snapshot that is too late.
+
+    A snapshot is too late when one of its day or a newer one was already applied; ``done_until`` is that one's batch time.
+    """
+    day = file_day("file_name")
+    late = F.lit(False) if done_until is None else batch_time(day) <= ts_literal(done_until)
+    reason = F.when(is_blank(spec.key), "missing_id").when(day.isNull(), "no_file_day").when(late, "late_snapshot")
+    return feed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def snapshot_rows(feed: DataFrame, spec: Scd2Spec) -> DataFrame:
     """Feed rows as (day, key, attributes): blank text NULL, blank keys dropped,
     repeated keys of one day collapsed to the greatest attribute tuple (NULLs first).

@@ -8,6 +8,7 @@ it is read, so each run writes new table versions into folders of its own:
   transaction_rejects/run_id=R/   invalid feed rows of run R
   blacklist/                      passport blacklist, append-only, one row per passport
   passport_rejects/run_id=R/
+  terminal_rejects/run_id=R/      terminal rows of drop-folder files that run R can't use
   staging_<dimension>_history/run_id=R/   run R's staged bank extract
   <dimension>_history/run_id=R/   complete history version written by run R
   load_marks/run_id=R/            complete marks table written by run R

@@ -46,3 +46,22 @@ def test_every_file_is_taken_once_also_after_a_stop(spark, tmp_path, small, monk
     first = ("transactions_01032024_00.txt", 4, 1, 2)
     assert run(FIRST) == [first]
     assert run(SECOND) == [first, ("transactions_02032024_00.txt", 2, 0, 1)]
+
+
+def test_rows_of_a_late_or_undated_terminal_file_are_quarantined(spark, tmp_path, small, monkeypatch):
+    drop, root = tmp_path / "drop", str(tmp_path / "wh")
+    drop.mkdir()
+    state = Tables(spark, small).initial_state()
+    columns = "terminal_id string, terminal_type string, terminal_city string, terminal_address string, file_name string"
+    # Made-up terminals; the reader of workbooks is left out.
+    rows = {"terminals_02032024_00.xlsx": ["A1", "A2"], "terminals_01032024_00.xlsx": ["A1", " "], "terminals_new.xlsx": ["A3"]}
+    monkeypatch.setattr("ledgerline.sources.drop_folder.read_terminal_workbooks", lambda spark, paths: spark.createDataFrame(
+        [(i, "ATM", "City", "Street", name) for name in (p.rsplit("/", 1)[1] for p in paths) for i in rows[name]], columns))
+    for at, names in ((FIRST, list(rows)[:1]), (SECOND, list(rows)[1:])):
+        for name in names:
+            (drop / name).write_bytes(b"not read")
+        drop_runs.run_drop_folder(spark, root, str(drop), at, None, state, id_buckets=4)
+    log = {r.file_name: (r.rows_read, r.rows_rejected) for r in drop_runs.taken_files(spark, root).collect()}
+    assert log == {"terminals_02032024_00.xlsx": (2, 0), "terminals_01032024_00.xlsx": (2, 2), "terminals_new.xlsx": (1, 1)}
+    rejects = spark.read.parquet(f"{root}/terminal_rejects").select("terminal_id", "reason").collect()
+    assert sorted(tuple(r) for r in rejects) == [(" ", "missing_id"), ("A1", "late_snapshot"), ("A3", "no_file_day")]

@@ -122,3 +122,12 @@ def test_drop_folder_reads_every_present_feed(spark, tmp_path):
     assert sorted(r.file_name for r in feeds.transactions.collect()) == [
         "transactions_01032024_00.txt", "transactions_02032024_00.txt"]
     assert [r.terminal_id for r in feeds.terminals.collect()] == ["A001"]
+
+
+def test_a_quoted_line_feed_stays_in_its_field(spark, tmp_path):
+    # Made-up rows for the test.
+    header = "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal\n"
+    (tmp_path / "transactions_1.txt").write_text(header + '1;d;1;c;"PAY\nMENT";SUCCESS;"a ""b"" c"\n2;d;2;c;X;Y;Z\n', encoding="utf-8", newline="")
+    (tmp_path / "transactions_2.txt").write_text(header + "3;d;3;c;X;Y;Z\n", encoding="utf-8", newline="")
+    rows = {r.transaction_id: (r.oper_type, r.terminal) for r in read_delimited(spark, str(tmp_path), glob="transact*").collect()}
+    assert rows == {"1": ("PAY\nMENT", 'a "b" c'), "2": ("X", "Z"), "3": ("X", "Z")}
