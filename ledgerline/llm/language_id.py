@@ -254,6 +254,7 @@ def predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         share /= lengths[:, None]
         rows = order[start + by_length[:len(lengths)]]
         best[rows], score[rows] = share.argmax(axis=1), np.clip(share.max(axis=1), 0, 1)
+    pa.default_memory_pool().release_unused()  # a worker goes on to other work and would keep the memory
     names = pa.array([*model.labels, UNKNOWN])
     lang = names.take(pa.array(np.where(best < 0, len(model.labels), best)))
     return pa.StructArray.from_arrays([lang, pa.array(score)], names=["lang", "score"])

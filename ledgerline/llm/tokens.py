@@ -87,14 +87,18 @@ def _ids_of_words(words: pa.Array, definition: str) -> pa.ListArray:
 def encode(words: pa.ListArray, definition: str) -> pa.ListArray:
     """Token ids of each document, given its words. Words are encoded in runs of WORDS_AT_ONCE, which bounds memory."""
     flat = pc.list_flatten(words)
-    parts, sizes = [pa.array([], type=pa.int32())], [np.zeros(1, np.int64)]
+    word_ends = np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(words), 0)))
+    parts, token_ends, total = [pa.array([], type=pa.int32())], np.zeros(len(words) + 1, np.int32), 0
     for start in range(0, len(flat), WORDS_AT_ONCE):
         ids = _ids_of_words(flat.slice(start, WORDS_AT_ONCE), definition)
+        ended = np.flatnonzero((word_ends > start) & (word_ends <= start + WORDS_AT_ONCE))
+        offsets = np.asarray(ids.offsets)
+        token_ends[ended + 1] = total + offsets[word_ends[ended] - start]
+        total += int(offsets[-1])
         parts.append(ids.flatten())
-        sizes.append(np.asarray(pc.list_value_length(ids)))
-    token_ends = np.cumsum(np.concatenate(sizes))
-    word_ends = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(words), 0)))]
-    return pa.ListArray.from_arrays(pa.array(token_ends[word_ends], type=pa.int32()), pa.concat_arrays(parts))
+    found = pa.ListArray.from_arrays(pa.array(token_ends), pa.concat_arrays(parts))
+    pa.default_memory_pool().release_unused()  # a worker goes on to other work and would keep the memory
+    return found
 
 
 @lru_cache(maxsize=2)
