@@ -56,10 +56,14 @@ def sample_per_label(rows: DataFrame, id_col: str, label_col: str, per_label: in
 
 def byte_slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     """(start, length) of consecutive runs of ``texts`` of at most ``most_bytes``, or of a single longer text."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
+    yield from size_slices(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64), most_bytes)
+
+
+def size_slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of consecutive runs of ``sizes`` that add up to at most ``most``, or of a single larger one."""
     start, total = 0, 0
     for i, size in enumerate(sizes.tolist()):
-        if i > start and total + size > most_bytes:
+        if i > start and total + size > most:
             yield start, i - start
             start, total = i, 0
         total += size

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import byte_slices, hash_split, read, sample_per_label
+from ledgerline.llm.corpus import hash_split, read, sample_per_label, size_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 17
@@ -226,11 +226,11 @@ def fit(samples: list[tuple[str, str]], sequences: int = 3000, length: int = 40,
 def predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     """Language and score of each text, in the order given."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    order = np.argsort(np.asarray(pc.binary_length(texts)), kind="stable")[::-1]
-    ordered = texts.take(pa.array(order))
+    sizes = np.asarray(pc.binary_length(texts))
+    order = np.argsort(sizes, kind="stable")[::-1]
     best, score = np.full(len(texts), -1), np.zeros(len(texts))
-    for start, size in byte_slices(ordered, SLICE_BYTES):
-        split = pc.utf8_split_whitespace(pc.utf8_lower(ordered.slice(start, size)))
+    for start, size in size_slices(sizes[order], SLICE_BYTES):
+        split = pc.utf8_split_whitespace(pc.utf8_lower(texts.take(pa.array(order[start:start + size]))))
         doc = np.asarray(pc.list_parent_indices(split))
         coded = pc.list_flatten(split).dictionary_encode()
         if not len(coded) or not model.labels:
