@@ -75,9 +75,10 @@ def test_a_second_count_adds_only_new_texts_to_the_cache(spark, tmp_path):
 
 
 def test_disguised_terms_are_found_and_excused_phrases_are_not(spark):
-    model = toxicity.ToxicityModel({toxicity.fold("idiot"): 4.0}, frozenset({toxicity.fold("idiot proof")}), (-3.0, 2.0, 0.0))
+    model = toxicity.ToxicityModel(toxicity.Lexicon({toxicity.fold("idiot"): 4.0}),
+                                   toxicity.Lexicon({toxicity.fold("idiot proof"): 1.0}), (-3.0, 2.0, 0.0))
     texts = ["you 1d10t", "you idiоt!", "an idiot proof lock", "idiotic", "", None]
-    rows = _docs(spark, texts).select("doc_id", toxicity.score(F.col("text"), model).alias("score")).collect()
+    rows = toxicity.with_scores(_docs(spark, texts), model).collect()
     assert [r.score >= 0.5 for r in sorted(rows)] == [True, True, False, False, False, False]
 
 
@@ -85,10 +86,32 @@ def test_every_clear_term_and_phrase_is_kept(spark):
     letters = str.maketrans("0123456789", "abcdfghjkm")
     words = " ".join(f"q{i}q".translate(letters) for i in range(20_500))
     rows = [(f"{words} {i}", 1) for i in range(4)] + [(f"plain text {i}", 0) for i in range(100)]
-    assert len(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))) == 20_500
-    match = "named_struct('term', 'x', 'before', concat('w', i, ' x'), 'after', 'x')"
-    hits = spark.range(3).selectExpr("0 AS toxic", f"named_struct('found', transform(sequence(1, 20500), i -> {match})) AS hit")
-    assert len(toxicity._excused(hits)) == 20_500
+    assert toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")).count() == 20_500
+    matches = spark.range(3).selectExpr("0 AS toxic", "explode(sequence(1, 20500)) AS i").selectExpr(
+        "toxic", "concat('w', i, ' x') AS before", "'x ' AS after")
+    assert toxicity.excusing_phrases(matches).count() == 20_500
+
+
+def test_scores_do_not_depend_on_how_many_terms_fit_in_memory(spark):
+    rng = random.Random(5)
+    insults = ["zorgle", "blafnik", "quimp", "drabbet", "snorvel", "klimpt"]
+    plain = ["river", "stone", "cloud", "window", "garden", "paper", "x" * 60]
+    rows = []
+    for i in range(240):  # in some clean texts, "garden" or a very long word excuses each insult
+        words = rng.choices(plain, k=30)
+        for insult in rng.sample(insults, 3) if i % 2 else insults if i % 40 == 0 else []:
+            words += [insult.upper() + "!"] if i % 2 else [("garden", "x" * 60)[i % 80 == 0], insult, "stone"]
+        rows.append((f"{' '.join(words)} {i}", i % 2))
+    table = spark.createDataFrame(rows, "text string, toxic int")
+    found = []
+    for in_memory in (1, 3, 1000):
+        model = toxicity.learn(table, in_memory)
+        assert (model.terms.rest is None) == (in_memory == 1000) and len(model.terms.known) <= in_memory
+        assert in_memory == 1000 or model.excused.rest is not None
+        scored = toxicity.with_scores(table.withColumn("id", F.col("text")), model)
+        found.append({r.id: round(r.score, 9) for r in scored.collect()})
+    assert found[0] == found[1] == found[2] and len(found[0]) == 240
+    assert all((found[0][text] >= 0.5) == bool(toxic) for text, toxic in rows)
 
 
 def test_copies_of_a_labelled_text_count_once(spark):
