@@ -18,11 +18,12 @@ from ledgerline.llm.corpus import written
 def _nearest(edges: DataFrame) -> DataFrame:
     """Each edge (node, other) with the smallest neighbour of its node.
 
-    The minimum is aggregated before the shuffle and joined back, so a node with
-    very many neighbours is a skewed join side, which Spark splits, and never one group.
+    The minimum is aggregated before the shuffle and written before the join: Spark splits the
+    rows of a node with very many neighbours only where both join sides come straight from a shuffle.
     """
+    least = written(edges.groupBy("node").agg(F.min("other").alias("least")), "smallest-neighbours")
     # Both sides grow with the graph, so neither is ever gathered on the driver to be broadcast.
-    return edges.join(edges.groupBy("node").agg(F.min("other").alias("least")).hint("merge"), "node")
+    return edges.join(least.hint("merge"), "node")
 
 
 def _link_larger(edges: DataFrame) -> DataFrame:
@@ -54,6 +55,6 @@ def connected_components(edges: DataFrame, one: str = "a", two: str = "b") -> Da
     ends = edges.filter(F.col(one) != F.col(two))
     links = written(ends.select(F.greatest(one, two).alias("node"), F.least(one, two).alias("other")).distinct(), "links")
     while not _is_star(links):
-        links = written(_link_smaller(_link_larger(links)), "links")
+        links = written(_link_smaller(written(_link_larger(links), "links")), "links")
     roots = links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     return links.select("node", F.col("other").alias("component")).unionByName(roots)

@@ -41,6 +41,10 @@ NOTICES = (
     Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
                     "provided that the following conditions are met"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+                    "is hereby granted"),
+    Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain"),
     Template("cc-by-nc", "licensed under cc by nc", exact=True),
     Template("cc-by-sa", "licensed under cc by sa", exact=True),
 )
@@ -48,6 +52,15 @@ NOTICES = (
 MIN_COVERAGE = 0.7
 #: Words that may be added or left out between two merged diagonals.
 MAX_SHIFT = 3
+# The most template places that a run of diagonals (``parts``) matches in text order, each place once: going through the
+# matches by text position, ``best`` keeps the longest such chain that ends at each place. Matches at one position
+# come with the last place first, so they never follow each other.
+IN_ORDER = """
+    aggregate(
+        array_sort(flatten(transform(parts, d -> transform(d.places, p -> struct(d.diagonal + p AS at, -p AS back))))),
+        array_repeat(0, grams),
+        (best, m) -> transform(best, (n, i) -> if(i = -m.back, greatest(n, 1 + array_max(concat(array(0), slice(best, 1, i)))), n)),
+        best -> array_max(best))"""
 
 
 def _template_grams(spark: SparkSession, templates: tuple[Template, ...], k: int) -> DataFrame:
@@ -76,7 +89,8 @@ def _votes(docs: DataFrame, templates: tuple[Template, ...], id_col: str, text_c
     grams = F.broadcast(_template_grams(docs.sparkSession, templates, k))
     matched = hashed.join(grams, ["hash", *(f"w{i}" for i in range(k))], "left")
     return matched.groupBy("id", "row", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("place").alias("votes"), F.max("grams").alias("grams"), F.max("at").alias("last"))
+        F.count("place").alias("votes"), F.collect_list("place").alias("places"), F.max("grams").alias("grams"),
+        F.max("at").alias("last"))
 
 
 def _spans(votes: DataFrame, templates: tuple[Template, ...]) -> DataFrame:
@@ -88,8 +102,11 @@ def _spans(votes: DataFrame, templates: tuple[Template, ...]) -> DataFrame:
             .withColumn("opens", F.when(exact | step.isNull() | (step > MAX_SHIFT), 1).otherwise(0))
             .withColumn("run", F.sum("opens").over(by_text.rowsBetween(Window.unboundedPreceding, 0))))
     merged = runs.groupBy("id", "row", "template", "run").agg(
-        F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("grams").alias("grams"))
-    coverage = F.least(F.col("votes") / F.col("grams"), F.lit(1.0))
+        F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("grams").alias("grams"),
+        F.collect_list(F.when(~exact, F.struct("diagonal", "places"))).alias("parts"))
+    # Only runs with enough votes are verified. An exact template has one diagonal, where votes can't repeat a place.
+    matched = F.when(exact | (F.col("votes") < MIN_COVERAGE * F.col("grams")), F.col("votes")).otherwise(F.expr(IN_ORDER))
+    coverage = matched / F.col("grams")
     needed = F.when(exact, 1.0).otherwise(MIN_COVERAGE)
     return merged.withColumn("coverage", coverage).filter(F.col("coverage") >= needed) \
         .select("id", "row", "template", F.greatest("start", F.lit(0)).cast("long").alias("start"), "coverage")

@@ -8,6 +8,7 @@ documents themselves are picked by a seeded hash, so reruns agree.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -20,8 +21,8 @@ WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_REPEAT = 2
 SEED = 17
-#: Words of a remaining budget that are fitted exactly; more than this is first filled with long documents.
-FITTED_WORDS = 1 << 16
+#: Words of a source's budget that the fit may choose anew in search of a better sum.
+FITTED_WORDS = 1 << 20
 #: Bits of a document's hash that split a class of equally long documents while the last pick is located.
 _SPLIT_BITS = 10
 
@@ -53,37 +54,53 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIGHTS, to
     return found
 
 
-def fit_lengths(counts: dict[int, int], budget: int, exact: int = FITTED_WORDS) -> dict[int, int]:
-    """How many documents of each length to take so that their lengths sum to ``budget``, or as near below it as can be.
-
-    ``counts`` has the documents of each length.
-    """
-    total = sum(size * n for size, n in counts.items())
-    picked = {size: min(n, n * budget // total) if size and total else 0 for size, n in counts.items()}
-    left = budget - sum(size * n for size, n in picked.items())
-    for size in sorted(counts, reverse=True):  # lengths rounded down above leave at most one document each
-        if left <= exact:
-            break
-        if size:
-            more = min(counts[size] - picked[size], (left - exact) // size)
-            picked[size] += more
-            left -= more * size
+def _fill(spare: dict[int, int], room: int, goal: int) -> dict[int, int]:
+    """Documents of each length in ``spare`` whose lengths sum to ``goal``, or else as near below ``room`` as can be."""
     # Bit b of ``reached`` says that some choice of the bundles so far has b words.
-    bundles, steps, reached, cap = [], [], 1, (1 << (left + 1)) - 1
-    for size in sorted(counts):
-        spare, bundle = counts[size] - picked[size] if size else 0, 1
-        while spare and bundle * size <= left and not reached >> left & 1:
-            bundle = min(bundle, spare)
-            steps.append(reached)
-            bundles.append((size, bundle))
-            reached |= reached << size * bundle & cap
-            spare -= bundle
-            bundle *= 2
-    at = reached.bit_length() - 1
-    for (size, bundle), before in zip(reversed(bundles), reversed(steps), strict=True):
+    steps, reached, cap = [], 1, (1 << (room + 1)) - 1
+    for size in sorted(spare):
+        left, bundle = spare[size], 1
+        while left and bundle * size <= room and not reached >> goal & 1:
+            bundle = min(bundle, left)
+            more = reached | reached << size * bundle & cap
+            if more == reached:  # further documents of this length reach nothing new either
+                break
+            steps.append((size, bundle, reached))
+            reached, left, bundle = more, left - bundle, 2 * bundle
+    at, chosen = reached.bit_length() - 1, dict.fromkeys(spare, 0)
+    for size, bundle, before in reversed(steps):
         if not before >> at & 1:
-            picked[size] += bundle
+            chosen[size] += bundle
             at -= size * bundle
+    return chosen
+
+
+def fit_lengths(counts: dict[int, int], budget: int, widest: int = FITTED_WORDS) -> dict[int, int]:
+    """How many documents of each length to take so that their lengths sum to ``budget``, or as near below it as can be.
+
+    ``counts`` has the documents of each length. Every length first gives its share of the budget, where what a long
+    length can't give in whole documents passes to the next shorter one. Then some documents are given back and a
+    knapsack fit chooses anew, with more of them as long as a better sum may exist. For budgets up to ``widest`` the
+    result is the best there is; above, the fit stops once that many words were chosen anew.
+    """
+    total, picked, upto, given = sum(size * n for size, n in counts.items()), dict.fromkeys(counts, 0), 0, 0
+    for size in sorted((size for size in counts if size), reverse=True):
+        upto += size * counts[size]
+        picked[size] = min(counts[size], (upto * budget // total - given) // size)
+        given += size * picked[size]
+    short = sorted(size for size in counts if 0 < size <= budget)
+    step, room = math.gcd(*short), 256
+    while short:
+        free, kept = budget - given, dict(picked)
+        for size in short:
+            back = min(picked[size], max(0, room - free) // size)
+            kept[size] -= back
+            free += back * size
+        goal = free - free % step  # no choice comes nearer, as all sums are multiples of ``step``
+        chosen = _fill({size: counts[size] - kept[size] for size in short}, free, goal)
+        if sum(size * n for size, n in chosen.items()) == goal or room >= min(widest, budget):
+            return kept | {size: kept[size] + n for size, n in chosen.items()}
+        room *= 4
     return picked
 
 
@@ -132,9 +149,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
     """Every row of ``docs`` as the struct ``row``, with size, source_size, target and copies (how often the mix takes it).
 
     One row per source reaches the driver. Rows that repeat an id share its hash
-    and are taken together.
+    and are taken together. Where the id is missing, the text stands in for it.
     """
-    number = F.xxhash64(F.col(id_col), F.lit(seed))
+    number = F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col), F.lit(seed))).otherwise(F.xxhash64(F.col(id_col), F.lit(seed)))
     keyed = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), size_of(F.col(text_col)).alias("size"),
                         number.alias("hash"))
     narrow = written(keyed.select("source", "size", "hash",

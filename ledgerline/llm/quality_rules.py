@@ -58,19 +58,15 @@ def with_statistics(rows: DataFrame, text: str) -> DataFrame:
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.expr(windows).alias("_windows"))
-    # The position takes as many low bits as the text needs; the window's hash keeps the others.
-    rows = rows.withColumn("_low", F.length(F.bin(F.size("_windows"))))
     rows = rows.withColumn("_sorted", F.expr(
         "if(size(array_distinct(_windows)) = size(_windows), array(), "
-        "sort_array(transform(_windows, (h, i) -> shiftleft(h, _low) | cast(i as bigint))))"))
+        "sort_array(transform(_windows, (h, i) -> struct(h as hash, i as place))))"))
     rows = rows.withColumn("_repeated", F.expr(
-        "sort_array(transform(filter(transform(_sorted, (x, j) -> if("
-        "shiftright(x, _low) <=> shiftright(get(_sorted, j - 1), _low) or "
-        "shiftright(x, _low) <=> shiftright(get(_sorted, j + 1), _low), x, null)), x -> x is not null), "
-        "x -> x & (shiftleft(1L, _low) - 1)))"))
+        "sort_array(filter(transform(_sorted, (x, j) -> if("
+        "x.hash <=> get(_sorted, j - 1).hash or x.hash <=> get(_sorted, j + 1).hash, x.place, null)), p -> p is not null))"))
     # A window covers three words, or fewer where the next repeated one starts earlier.
     rows = rows.withColumn("n_repeat_words", F.expr(
-        "aggregate(transform(_repeated, (p, j) -> least(coalesce(get(_repeated, j + 1) - p, 3L), 3L)), 0L, (a, b) -> a + b)"))
+        "aggregate(transform(_repeated, (p, j) -> cast(least(coalesce(get(_repeated, j + 1) - p, 3), 3) as bigint)), 0L, (a, b) -> a + b)"))
     return rows.select(*kept, *STATISTICS)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.corpus import read, written
+from ledgerline.llm.corpus import read, word_runs, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -29,21 +29,32 @@ BLOCKS = 6
 SEED = 42
 #: Fingerprints sharing one block key beyond which they are linked through patterns between them.
 CROWD = 64
+#: Bytes of a text whose shingles are hashed at a time.
+RUN_BYTES = 1 << 20
 
 
 def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The 64-bit fingerprint of a text in UTF-8; 0 for a text without a word."""
-    words = text.lower().split()  # on bytes, both follow ASCII alone
-    if not words:
-        return 0
+    ones, shingles, words = np.zeros(64, np.int64), 0, []
+    for run in word_runs(text.lower(), RUN_BYTES):  # on bytes, lower() follows ASCII alone
+        words += run
+        if len(words) >= shingle_words:
+            ones, shingles = ones + _ones(words, shingle_words), shingles + len(words) - shingle_words + 1
+            words = words[len(words) - shingle_words + 1:]  # the next run's first shingles start with these
+    if words and not shingles:
+        ones, shingles = _ones(words, len(words)), 1
+    return int.from_bytes(np.packbits(2 * ones > shingles, bitorder="little").tobytes(), "little")
+
+
+def _ones(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """How many hashes of the shingles of ``words`` have each bit set."""
     ends = np.cumsum([len(word) + 1 for word in words])
     joined = b" ".join(words)
-    last = ends[min(shingle_words, len(words)) - 1:] - 1
+    last = ends[shingle_words - 1:] - 1
     first = np.r_[0, ends[:len(last) - 1]]
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(first.tolist(), last.tolist(), strict=True)], dtype="<u8")
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little").tobytes(), "little")
+    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -85,7 +96,8 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCK
         raise ValueError("max_bits must be even and less than blocks")
     keyed = prints.select("node", "bits", F.explode(_block_keys(F.col("bits"), max_bits, blocks)).alias("key"))
     keyed = keyed.select("node", "bits", "key.*")
-    sizes = keyed.groupBy("choice", "part").agg(F.count("*").alias("n")).filter("n > 1")
+    # Aggregates are written before they are joined, so that the join can split a key that very many rows share.
+    sizes = written(keyed.groupBy("choice", "part").agg(F.count("*").alias("n")).filter("n > 1"), "block-sizes")
     shared = written(keyed.join(sizes.hint("merge"), ["choice", "part"]), "blocks")
     few = shared.filter(F.col("n") <= crowd).drop("n")
     other = few.select("choice", "part", F.col("node").alias("b"), F.col("bits").alias("other_bits"))
@@ -94,7 +106,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCK
              .select(F.col("node").alias("a"), "b"))
     many = shared.filter(F.col("n") > crowd).select("node", "bits").distinct()
     between = many.select("node", "bits", F.explode(_within(F.col("bits"), max_bits // 2)).alias("pattern"))
-    centre = between.groupBy("pattern").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    centre = written(between.groupBy("pattern").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1"), "centres")
     through = between.join(centre.hint("merge"), "pattern").filter("a <> node").select("a", F.col("node").alias("b"))
     return pairs.unionByName(through).distinct()
 

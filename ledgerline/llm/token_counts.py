@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import tokens
-from ledgerline.llm.corpus import read
+from ledgerline.llm.corpus import read, written
 from ledgerline.session import new_work_dir
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
@@ -40,10 +40,12 @@ def count_tokens(text: Column, definition: str) -> Column:
 
 
 def stored_counts(spark: SparkSession, cache: str, tokenizer: str) -> DataFrame:
-    """(digest, n_tokens) stored for ``tokenizer``; a cache that does not exist yet is created empty."""
+    """(digest, n_tokens) stored for ``tokenizer``; a cache that does not exist yet is created empty.
+
+    Two runs at the same time may have stored the same text twice.
+    """
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
-    rows = spark.read.schema(CACHE_SCHEMA).parquet(cache).filter(F.col("tokenizer") == tokenizer)
-    return rows.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))  # two runs may have stored the same text
+    return spark.read.schema(CACHE_SCHEMA).parquet(cache).filter(F.col("tokenizer") == tokenizer).select("digest", "n_tokens")
 
 
 def with_token_counts(docs: DataFrame, definition: str, cache: str, id_col: str = "doc_id",
@@ -55,16 +57,23 @@ def with_token_counts(docs: DataFrame, definition: str, cache: str, id_col: str
     spark = docs.sparkSession
     tokenizer = hashlib.sha256(definition.encode()).hexdigest()
     texts = docs.select(content(F.col(text_col)).alias("text"), digest(F.col(text_col)).alias("digest"))
-    misses = texts.join(stored_counts(spark, cache, tokenizer), "digest", "left_anti").dropDuplicates(["digest"])
+    # Copies go before the join, which then has one row per text on its left.
+    misses = texts.dropDuplicates(["digest"]).join(stored_counts(spark, cache, tokenizer), "digest", "left_anti")
     misses.select(F.lit(tokenizer).alias("tokenizer"), "digest",
                   count_tokens(F.col("text"), definition).alias("n_tokens")).write.mode("append").parquet(cache)
     rows = docs.select(F.col(id_col), F.octet_length(content(F.col(text_col))).cast("long").alias("n_bytes"),
                        digest(F.col(text_col)).alias("digest"))
-    return rows.join(stored_counts(spark, cache, tokenizer), "digest").select(id_col, "n_bytes", "n_tokens")
+    # One count per text, written first, so that the join can split a text with very many copies.
+    counts = written(stored_counts(spark, cache, tokenizer).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "counts")
+    return rows.join(counts, "digest").select(id_col, "n_bytes", "n_tokens")
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds the context limit."""
+def document_token_counts(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context limit.
+
+    ``cache`` is the folder of counts that runs share; without one, this run starts its own.
+    """
     definition = tokens.load_definition(tokens.tokenizer_path())
-    counts = with_token_counts(read(spark, tables_dir, "documents"), definition, new_work_dir(spark, "token-cache"))
+    counts = with_token_counts(read(spark, tables_dir, "documents"), definition,
+                               cache or new_work_dir(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from itertools import product
 
 import pyarrow as pa
@@ -72,6 +73,8 @@ def test_a_second_count_adds_only_new_texts_to_the_cache(spark, tmp_path):
     assert sorted((r.n_bytes, r.n_tokens) for r in first.collect()) == [(0, 0), (7, 2), (7, 2)]
     token_counts.with_token_counts(_docs(spark, ["one two", "three"]), definition, cache).collect()
     assert spark.read.parquet(cache).count() == 3
+    token_counts.with_token_counts(_docs(spark, ["three", "one two", None]), definition, cache).collect()
+    assert spark.read.parquet(cache).count() == 3
 
 
 def test_disguised_terms_are_found_and_excused_phrases_are_not(spark):
@@ -121,6 +124,69 @@ def test_copies_of_a_labelled_text_count_once(spark):
     assert sorted(tuple(r) for r in found) == [("copied", 1), ("other", 0)]
 
 
+def test_no_choice_of_documents_comes_nearer_to_the_budget():
+    rng = random.Random(11)
+    for _ in range(3000):
+        counts = {rng.randint(1, 60): rng.randint(1, 4) for _ in range(rng.randint(1, 5))}
+        budget = rng.randint(0, sum(size * n for size, n in counts.items()))
+        sums = {0}
+        for size, n in counts.items():
+            sums = {words + size * k for words in sums for k in range(n + 1)}
+        picked = mixing.fit_lengths(counts, budget)
+        assert all(0 <= picked[size] <= n for size, n in counts.items())
+        assert sum(size * n for size, n in picked.items()) == max(words for words in sums if words <= budget)
+
+
+def test_a_large_budget_is_met_exactly_with_a_like_share_of_every_length():
+    rng = random.Random(12)
+    counts = {rng.randint(1, 20_000): rng.randint(1, 300) for _ in range(3000)}
+    total = sum(size * n for size, n in counts.items())
+    picked = mixing.fit_lengths(counts, total // 3)
+    assert sum(size * n for size, n in picked.items()) == total // 3
+    long = [size for size in counts if size > 10_000]
+    assert abs(sum(picked[size] for size in long) / sum(counts[size] for size in long) - 1 / 3) < 0.01
+
+
+def test_documents_without_an_id_are_taken_one_by_one(spark):
+    rows = [(None, f"{i} " + "word " * 9, source) for i in range(40) for source in ("a", "b")]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = found.groupBy("source_size", "target", "row.source").agg(F.sum(F.col("copies") * F.col("size")).alias("n")).collect()
+    assert len(taken) == 2 and all(abs(r.n - r.target) <= 10 for r in taken)
+
+
+def test_repeating_part_of_a_notice_is_not_a_notice(spark):
+    notice = "You may not use this file except in compliance with the License"
+    texts = ["use this file " * 4, "use this file " * 400, notice, f"{notice} {notice}", " ".join(reversed(notice.split()))]
+    found = {r.doc_id: r for r in license_scan.scan(_docs(spark, texts)).collect()}
+    assert [found[i].labels for i in range(5)] == ["", "", "apache", "apache", ""]
+    assert found[2].score == found[3].score == 1.0
+
+
+def test_base_phrases_equal_a_plain_search(spark):
+    rng = random.Random(13)
+    words = ["MIT", "License", "apache", "general", "public", "license", "x", "é"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", "-", "\n", "_"]) for _ in range(rng.randint(0, 60))) for _ in range(60)]
+    found = {r.doc_id: r for r in license_scan.scan(_docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        split = re.findall(license_scan.WORD, text.lower())
+        starts = [(at, t.label) for t in license_scan.PHRASES for at in range(len(split))
+                  if split[at:at + len(t.words.split())] == t.words.split()]
+        places = [at for at, _ in starts]
+        assert (found[i].n_words, found[i].n_base) == (len(split), len(starts))
+        assert (found[i].first_word, found[i].last_word) == (min(places, default=None), max(places, default=None))
+        assert found[i].base_labels == ",".join(sorted({label for _, label in starts}))
+
+
+def test_repeated_words_equal_a_plain_count(spark):
+    rng = random.Random(14)
+    texts = [" ".join(rng.choices("abcdef", k=rng.randint(0, 90))) for _ in range(80)]
+    for row in quality_rules.with_statistics(_docs(spark, texts), "text").collect():
+        words = texts[row.doc_id].split()
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        inside = {i + j for i, window in enumerate(windows) if windows.count(window) > 1 for j in range(3)}
+        assert row.n_repeat_words == len(inside)
+
+
 def test_lengths_fit_the_budget_as_well_as_any_choice():
     for counts, budget in product(({3: 2, 5: 3, 11: 1}, {4: 5}, {0: 3, 7: 2}), range(0, 32)):
         sizes = [size for size, n in counts.items() for _ in range(n)]
