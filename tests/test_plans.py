@@ -84,6 +84,11 @@ def test_fact_append_does_not_shuffle_the_fact(spark, tmp_path):
     assert "Bucketed: true" in plan
 
 
+def test_feed_texts_are_parsed_once(spark):
+    plan = plan_of(feeds.transactions_fact(Tables(spark, data_dir("sf0.001")).transaction_feed))
+    assert plan.count("RLIKE(transaction_date") == 1
+
+
 def test_history_jobs_shuffle_once_per_table(spark):
     d = data_dir("sf0.001")
     validate_tree = plan_of(history.scd2_validate(spark, d)).split("\n\n")[0]
