@@ -89,6 +89,11 @@ def test_feed_texts_are_parsed_once(spark):
     assert plan.count("RLIKE(transaction_date") == 1
 
 
+def test_feed_rows_are_sorted_only_after_their_shuffle(spark):
+    tree = plan_of(feeds.transactions_fact(Tables(spark, data_dir("sf0.001")).transaction_feed)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "Sort" not in tree[tree.index("Exchange"):]
+
+
 def test_history_jobs_shuffle_once_per_table(spark):
     d = data_dir("sf0.001")
     validate_tree = plan_of(history.scd2_validate(spark, d)).split("\n\n")[0]
