@@ -191,7 +191,7 @@ def holder_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_recent_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with its card's use in the hour, day and 30 days before."""
-    return recent_use.recent_use(all_transactions(Tables(spark, tables_dir)))
+    return recent_use.recent_use(stored(all_transactions(Tables(spark, tables_dir)), "transactions"))
 
 
 def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,7 +55,10 @@ def test_use_in_a_span_includes_its_start_and_not_the_same_second(spark):
     start, rng = datetime(2024, 2, 1, 23, 59, 58), random.Random(7)
     rows = [(str(i), f"c{i % 2}", start + timedelta(seconds=rng.choice([0, 1, 3599, 3600, 3601, 86400, 86401, 2592000, 90000])), Decimal(i - 5)) for i in range(60)]
     table = spark.createDataFrame(rows, "trans_id string, card_num string, trans_date timestamp_ntz, amt decimal(18,2)")
-    for r in recent_use.recent_use(table).collect():
+    # Cards of 30 transactions each: spread over tasks, and not.
+    found = recent_use.recent_use(table, busy=29).collect() + recent_use.recent_use(table).collect()
+    assert len(found) == 2 * len(rows)
+    for r in found:
         for name, seconds in recent_use.SPANS.items():
             before = [amt for _, card, at, amt in rows if card == r.card_num and timedelta(0) < r.trans_date - at <= timedelta(seconds=seconds)]
             assert (r[f"ops_{name}"], r[f"amt_{name}"]) == (len(before), sum(before))

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from ledgerline.daily import append_new_transactions
-from ledgerline.operators import feeds
+from ledgerline.operators import feeds, recent_use
 from ledgerline.operators import fraud as ops
 from ledgerline.plans import fraud, history, loads
 from ledgerline.sources.tables import Tables
@@ -94,6 +94,11 @@ def test_feed_rows_are_sorted_only_after_their_shuffle(spark):
     assert tree.count("Exchange") == 1 and "Sort" not in tree[tree.index("Exchange"):]
 
 
+def test_card_use_is_not_shuffled_back_to_its_transactions(spark):
+    plan = plan_of(recent_use.recent_use(feeds.transactions_fact(Tables(spark, data_dir("sf0.001")).transaction_feed)))
+    assert "hashpartitioning(trans_id" not in plan
+
+
 def test_history_jobs_shuffle_once_per_table(spark):
     d = data_dir("sf0.001")
     validate_tree = plan_of(history.scd2_validate(spark, d)).split("\n\n")[0]
