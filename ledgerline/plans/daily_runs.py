@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.daily import BankSources, DailyRun, Feeds, RunStopped, read_transactions, run_daily
@@ -32,11 +33,26 @@ RUN_DAYS = [(FIRST_FILE_DAY + timedelta(days=k), datetime.combine(FIRST_FILE_DAY
          for k in range(MULTI_DAY_RUNS)]
 
 
-def _feeds(t: Tables, last_day: date | None = None) -> Feeds:
-    def upto(df: DataFrame) -> DataFrame:
-        return df if last_day is None else df.where(file_day("file_name") <= F.lit(last_day))
-    return Feeds(transactions=upto(t.transaction_feed), terminals=upto(t.terminal_feed),
-                 passports=upto(t.passport_feed))
+def _feeds(t: Tables) -> Feeds:
+    return Feeds(transactions=t.transaction_feed, terminals=t.terminal_feed, passports=t.passport_feed)
+
+
+def _file_days(feed: DataFrame) -> dict[str, date | None]:
+    """The day of each file of a feed: a listing, not data. Each name is read once, not once per row."""
+    names = feed.select("file_name").distinct()
+    return {r["file_name"]: r["day"] for r in names.select("file_name", file_day("file_name").alias("day")).collect()}
+
+
+def _in_files_upto(days: dict[str, date | None], last_day: date) -> Column:
+    """True for the rows of files that were delivered by ``last_day``."""
+    return F.col("file_name").isin([name for name, day in days.items() if day is not None and day <= last_day])
+
+
+def _delivered(feeds: Feeds) -> Callable[[date], Feeds]:
+    """The feeds as far as they were delivered by a day."""
+    listed = {name: (feed, _file_days(feed)) for name, feed in vars(feeds).items()}
+    return lambda last_day: Feeds(**{
+        name: feed.where(_in_files_upto(days, last_day)) for name, (feed, days) in listed.items()})
 
 
 def _bank(t: Tables) -> BankSources:
@@ -74,11 +90,11 @@ def _consecutive_runs(spark: SparkSession, tables_dir: str) -> tuple[DailyRun, d
     """
     t = Tables(spark, tables_dir)
     root = new_work_dir(spark, "warehouse")
-    marks = {}
+    marks, delivered = {}, _delivered(_feeds(t))
     for last_day, run_ts in RUN_DAYS:
         marks[run_ts] = DailyRun(spark, root, run_ts, t.initial_state()).mark("DWH", "REPORT")
         bank = _bank(t) if run_ts == RUN_DAYS[-1][1] else None
-        run_daily(spark, root, run_ts, _feeds(t, last_day), bank, t.initial_state())
+        run_daily(spark, root, run_ts, delivered(last_day), bank, t.initial_state())
     return DailyRun(spark, root, RUN_DAYS[-1][1] + timedelta(seconds=1), t.initial_state()), marks
 
 

@@ -50,3 +50,10 @@ def test_blacklist_first_listing(spark):
     assert got == {"1234 567890": datetime(2024, 1, 2)}
     rejects = sorted((r.passport or "", r.reason) for r in feeds.passport_rejects(feed).collect())
     assert rejects == [("", "bad_date"), ("  ", "missing_passport"), ("9999 000000", "bad_date")]
+
+
+def test_stored_transactions_stay_out_of_the_fact(spark):
+    row = ("2024-03-01 10:00:00", "1,00", "4000111122223333", "PAYMENT", "SUCCESS", "T1", "transactions_01032024_00.txt")
+    feed = spark.createDataFrame([("1", *row), ("2", *row), ("2", *row), ("3", *row), (None, *row)], TX_DDL)
+    stored = spark.createDataFrame([("2",), ("2",), (None,)], "trans_id string")
+    assert sorted(r.trans_id for r in feeds.transactions_fact(feed, stored).collect()) == ["1", "3"]

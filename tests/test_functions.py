@@ -24,6 +24,7 @@ def test_parse_amount(spark):
     cases = {"1046,40": Decimal("1046.40"), "500": Decimal("500.00"), "12.50": Decimal("12.50"),
              "abc": None, "": None, "12,3,4": None, "-": None, "1 000,00": None,
              "0,005": Decimal("0.01"), "0,0049999": Decimal("0.00"), "-2,345": Decimal("-2.35"),
+             "0,0049" + "9" * 60: Decimal("0.00"), "1,2.3": None, "9999999999999999,995": None,
              "007,5": Decimal("7.50"), "99999999999999999999,5": None, None: None}
     df = _one_col(spark, list(cases))
     got = {r[0]: r[1] for r in df.select("s", LF.parse_amount("s")).collect()}

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import contextlib
 import io
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from ledgerline.daily import append_new_transactions
 from ledgerline.operators import feeds, recent_use
 from ledgerline.operators import fraud as ops
-from ledgerline.plans import fraud, history, loads
+from ledgerline.plans import daily_runs, fraud, history, loads
 from ledgerline.sources.tables import Tables
 from ledgerline.warehouse import TRANSACTIONS_SCHEMA, Warehouse
 from tests.conftest import data_dir
@@ -89,6 +89,20 @@ def test_feed_texts_are_parsed_once(spark):
     assert plan.count("RLIKE(transaction_date") == 1
 
 
+def test_rows_of_stored_transactions_are_left_out_before_parsing(spark):
+    stored = spark.range(9).select(F.col("id").cast("string").alias("trans_id"))
+    tree = feeds.transactions_fact(Tables(spark, data_dir("sf0.001")).transaction_feed, stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in tree[:tree.index("Join LeftAnti")] and "RLIKE" not in tree[tree.index("Join LeftAnti"):]
+
+
+def test_the_day_of_a_file_is_not_read_again_for_each_row(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    delivered = daily_runs._delivered(daily_runs._feeds(t))(date(2024, 3, 2))
+    assert delivered.transactions.count() == t.transaction_feed.where("file_name NOT LIKE '%03032024%'").count()
+    for feed in (delivered.transactions, delivered.terminals, delivered.passports):
+        assert "regexp_extract" not in plan_of(feed)
+
+
 def test_feed_rows_are_sorted_only_after_their_shuffle(spark):
     tree = plan_of(feeds.transactions_fact(Tables(spark, data_dir("sf0.001")).transaction_feed)).split("\n\n")[0]
     assert tree.count("Exchange") == 1 and "Sort" not in tree[tree.index("Exchange"):]
