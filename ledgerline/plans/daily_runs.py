@@ -108,9 +108,10 @@ def daily_run_multi_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_report_missed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud that no daily report shows, as the transaction came after the report mark had passed it."""
     after, marks = _consecutive_runs(spark, tables_dir)
-    day = file_day("file_name")
-    first_run = F.coalesce(*[F.when(day <= F.lit(last_day), ts_literal(run_ts)) for last_day, run_ts in RUN_DAYS])
-    clean = feeds.clean_transactions(Tables(spark, tables_dir).transaction_feed)
+    feed = Tables(spark, tables_dir).transaction_feed
+    days = _file_days(feed)
+    first_run = F.coalesce(*[F.when(_in_files_upto(days, last_day), ts_literal(run_ts)) for last_day, run_ts in RUN_DAYS])
+    clean = feeds.clean_transactions(feed)
     read = clean.groupBy("trans_id").agg(F.min(first_run).alias("run_dt"))
     passed = reduce(lambda a, b: a | b, [
         (F.col("run_dt") == ts_literal(run_ts)) & (F.col("trans_date") <= ts_literal(mark))

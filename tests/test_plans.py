@@ -103,6 +103,10 @@ def test_the_day_of_a_file_is_not_read_again_for_each_row(spark):
         assert "regexp_extract" not in plan_of(feed)
 
 
+def test_missed_fraud_reads_the_day_of_each_file_once(spark):
+    assert "regexp_extract" not in plan_of(daily_runs.fraud_report_missed(spark, data_dir("sf0.001")))
+
+
 def test_feed_rows_are_sorted_only_after_their_shuffle(spark):
     tree = plan_of(feeds.transactions_fact(Tables(spark, data_dir("sf0.001")).transaction_feed)).split("\n\n")[0]
     assert tree.count("Exchange") == 1 and "Sort" not in tree[tree.index("Exchange"):]
