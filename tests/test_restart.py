@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
-from ledgerline.daily import RunStopped, run_daily
+import pytest
+
+from ledgerline import daily
+from ledgerline.daily import Feeds, RunStopped, run_daily
 from ledgerline.plans.daily_runs import _bank, _feeds
 from ledgerline.plans.history import RUN_TS
 from ledgerline.sources.tables import Tables
@@ -43,6 +46,21 @@ def test_restart_after_every_step_matches_one_run(spark, tmp_path):
     assert sum(want["fraud_report"].values()) == appended.count()
 
 
+def test_a_restart_loads_the_transactions_again_only_if_the_feed_changed(spark, tmp_path, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    part, root, loads = t.transaction_feed.where("file_name LIKE '%0103%'"), str(tmp_path / "wh"), []
+    append = daily._append_transactions
+    monkeypatch.setattr(daily, "_append_transactions", lambda wh, new: (loads.append(1), append(wh, new)))
+    for feed, loaded in ((part, 1), (part.repartition(3), 1), (t.transaction_feed, 2), (part, 3), (part, 3)):
+        with pytest.raises(RunStopped):
+            run_daily(spark, root, RUN_TS, Feeds(transactions=feed), None, t.initial_state(), stop_after="transactions", id_buckets=8)
+        assert len(loads) == loaded
+        rejects = spark.read.parquet(f"{root}/transaction_rejects")
+        assert rejects.count() == daily.feed_ops.transaction_rejects(feed).count()
+    fact = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(f"{root}/transactions")
+    assert fact.count() == daily.feed_ops.transactions_fact(t.transaction_feed).count()
+
+
 def test_second_run_with_same_inputs_appends_nothing_new(spark, tmp_path):
     t = Tables(spark, data_dir("sf0.001"))
     root = str(tmp_path / "wh")
