@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.daily import BankSources, DailyRun, Feeds, InitialState, run_daily
+from ledgerline.daily import BankSources, CheckedTransactions, DailyRun, Feeds, InitialState, check_transactions, run_daily
 from ledgerline.functions import ts_literal
 from ledgerline.operators import feeds as feed_ops, snapshots
 from ledgerline.operators.scd2 import TERMINAL_SPEC
@@ -43,14 +43,14 @@ def _added(valid: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
     return first.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_added"))
 
 
-def _file_counts(wh: Warehouse, feeds: Feeds, terminal_rejects: DataFrame | None) -> DataFrame:
+def _file_counts(wh: Warehouse, feeds: Feeds, transactions: CheckedTransactions | None,
+                 terminal_rejects: DataFrame | None) -> DataFrame:
     """file_name, rows_read, rows_rejected and rows_added of every file that has rows."""
     counts = [wh.spark.createDataFrame([], "file_name string, rows_read long, rows_rejected long, rows_added long")]
-    if feeds.transactions is not None:
-        checked = feed_ops.check_transactions(feeds.transactions)
-        added = _added(checked.where(F.col("reason").isNull()).select(F.col("transaction_id").alias("trans_id"), "file_name"),
-                       "trans_id", wh.transaction_ids())
-        counts.append(_row_counts(checked, F.col("reason").isNotNull()).join(added, "file_name", "left"))
+    if transactions is not None:
+        per_file = [rows.groupBy("file_name").agg(F.count(F.lit(1)).alias(name)) for name, rows in (
+            ("rows_read", feeds.transactions), ("rows_rejected", transactions.rejects), ("rows_added", transactions.new))]
+        counts.append(reduce(lambda a, b: a.join(b, "file_name", "left"), per_file))
     if feeds.passports is not None:
         checked = feed_ops.check_passports(feeds.passports)
         listed = wh.read_append_only("blacklist", BLACKLIST_SCHEMA)
@@ -77,6 +77,12 @@ def run_drop_folder(spark: SparkSession, root: str, folder: str, run_ts: datetim
         taken = {r["file_name"] for r in taken_files(spark, root).select("file_name").collect()}
         files = {name: feed for name, feed in routed_files(spark, folder).items() if name not in taken}
     feeds = read_drop_folder(spark, folder, files)
+    # A workbook is read by one task, and the steps below ask for its rows many times.
+    if feeds.terminals is not None:
+        feeds.terminals = wh.write_version(feeds.terminals, "staging_terminals", rid)
+    if feeds.passports is not None:
+        feeds.passports = wh.write_version(feeds.passports, "staging_passports", rid)
+    checked = None
     if files and not logged:
         listing = spark.createDataFrame(sorted(files.items()), "file_name string, feed string")
         has_keys = F.col("feed") != "terminals"
@@ -84,9 +90,11 @@ def run_drop_folder(spark: SparkSession, root: str, folder: str, run_ts: datetim
         if feeds.terminals is not None:
             done_until = DailyRun(spark, root, run_ts, initial, id_buckets=id_buckets).mark("DWH", "TERMINALS")
             rejects = wh.write_version(snapshots.rejected_rows(feeds.terminals, TERMINAL_SPEC, done_until), "terminal_rejects", rid)
-        log = listing.join(_file_counts(wh, feeds, rejects), "file_name", "left").select(
+        if feeds.transactions is not None:
+            checked = check_transactions(wh, feeds.transactions, rid)
+        log = listing.join(_file_counts(wh, feeds, checked, rejects), "file_name", "left").select(
             ts_literal(run_ts).alias("run_dt"), "feed", "file_name",
             *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_read", "rows_rejected")],
             F.when(has_keys, F.coalesce("rows_added", F.lit(0))).alias("rows_added"))
         wh.write_version(log.coalesce(1), "file_log", rid)
-    return run_daily(spark, root, run_ts, feeds, bank, initial, id_buckets=id_buckets)
+    return run_daily(spark, root, run_ts, feeds, bank, initial, id_buckets=id_buckets, checked=checked)

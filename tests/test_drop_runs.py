@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import drop_runs
 from ledgerline.daily import append_new_transactions
@@ -65,3 +66,30 @@ def test_rows_of_a_late_or_undated_terminal_file_are_quarantined(spark, tmp_path
     assert log == {"terminals_02032024_00.xlsx": (2, 0), "terminals_01032024_00.xlsx": (2, 2), "terminals_new.xlsx": (1, 1)}
     rejects = spark.read.parquet(f"{root}/terminal_rejects").select("terminal_id", "reason").collect()
     assert sorted(tuple(r) for r in rejects) == [(" ", "missing_id"), ("A1", "late_snapshot"), ("A3", "no_file_day")]
+
+
+def test_workbooks_are_decoded_once_and_transactions_parsed_twice(spark, tmp_path, small, monkeypatch):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    _drop(drop, "01", "1", "2", "2", "bad")
+    (drop / "terminals_01032024_00.xlsx").write_bytes(b"not read")
+    reads = {name: spark.sparkContext.accumulator(0) for name in ("transactions", "terminals")}
+
+    def counted(rows, column, seen):
+        def read(text):
+            seen.add(1)
+            return text
+        return rows.withColumn(column, F.udf(read, "string").asNondeterministic()(column))
+
+    source = "ledgerline.sources.drop_folder"
+    plain = drop_runs.read_drop_folder.__globals__["read_delimited"]
+    monkeypatch.setattr(f"{source}.read_delimited", lambda spark, paths: counted(
+        plain(spark, paths), "transaction_date", reads["transactions"]))
+    # Made-up terminals; the reader of workbooks is left out.
+    monkeypatch.setattr(f"{source}.read_terminal_workbooks", lambda spark, paths: counted(spark.createDataFrame(
+        [(i, "ATM", "City", "Street", "terminals_01032024_00.xlsx") for i in ("A1", "A2")],
+        "terminal_id string, terminal_type string, terminal_city string, terminal_address string, file_name string"),
+        "terminal_id", reads["terminals"]))
+    drop_runs.run_drop_folder(spark, str(tmp_path / "wh"), str(drop), FIRST, None, Tables(spark, small).initial_state(), id_buckets=4)
+    # Once for the rejects and once for the fact.
+    assert {name: seen.value for name, seen in reads.items()} == {"transactions": 2 * 4, "terminals": 2}
